@@ -4,10 +4,11 @@
 to one task; a single busy card can carry a large share of all rows. We split
 each group's sequence into buckets (for example its days), compute the
 neighbours inside every bucket, and repair only the rows at bucket edges: the
-first two and the last two rows of each bucket. Those edge rows, ordered by
-bucket and position, hold every cross-bucket neighbour (a previous row two
-back is at most the second-to-last row of an earlier bucket), so a second
-window over them gives the exact global neighbours. A hot group contributes
+first two and the last two rows of each bucket. Only a bucket's last row needs
+a later bucket (its next row), and only its first two rows need earlier ones
+(the previous row, or the row two back, which is at most the second-to-last
+row of an earlier bucket). Those edge rows, ordered by bucket and position,
+hold every such neighbour, so a second window over them repairs the values. A hot group contributes
 at most four edge rows per bucket to that second window.
 """
 
@@ -49,9 +50,23 @@ def with_neighbours(df: DataFrame, by: list[str], order: list[Column], bucket: C
     is_edge = (F.col("_rn") <= 2) | (F.col("_rn") >= F.col("_n") - 1)
     inner = ranked.where(~is_edge)
     new_names = list(neighbour_cols(in_bucket).keys())
-    edges = ranked.where(is_edge).drop(*new_names)
+    edges = ranked.where(is_edge)
     across = Window.partitionBy(*by).orderBy("_bucket", "_rn")
-    edges = edges.select("*", *[c.alias(name) for name, c in neighbour_cols(across).items()])
+    edges = edges.select("*", *[c.alias("_x_" + name) for name, c in neighbour_cols(across).items()])
+
+    def repaired(name: str) -> Column:
+        # only the bucket's last row needs the next row from a later bucket, and only
+        # its first row (first two rows for two back) needs rows of an earlier bucket
+        if name.startswith("next_"):
+            outside = F.col("_rn") == F.col("_n")
+        elif name.startswith("prev2_"):
+            outside = F.col("_rn") <= 2
+        else:
+            outside = F.col("_rn") == 1
+        return F.when(outside, F.col("_x_" + name)).otherwise(F.col(name)).alias(name)
+
+    edges = edges.withColumns({name: repaired(name) for name in new_names}) \
+        .drop(*["_x_" + name for name in new_names])
     out = inner.unionByName(edges).drop("_rn", "_n")
     blanks = {name: F.lit(None).cast(out.schema[name].dataType) for name in new_names}
     return out.unionByName(loose.withColumns(blanks)).drop("_bucket")
