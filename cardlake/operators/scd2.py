@@ -215,3 +215,19 @@ def in_effect(time: Column, interval_from: Column, interval_to: Column) -> Colum
 
 def run_in_range(run: Column, d_lo: Column, d_hi: Column) -> Column:
     return (run >= d_lo) & (d_hi.isNull() | (run < d_hi))
+
+
+def intervals_from_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Lookup intervals of a stored history table (one view: the table as it is).
+
+    Versions of a key are ordered by start, a tombstone after a live version
+    with the same start; the window over one key is as small as its history.
+    """
+    w = Window.partitionBy(key).orderBy("effective_from", "deleted_flg")
+    return rows.select(
+        "*",
+        F.when(F.row_number().over(w) > 1, F.col("effective_from")).alias("iv_from"),
+        F.lead("effective_from").over(w).alias("iv_to"),
+        F.lit(None).cast("date").alias("d_lo"),
+        F.lit(None).cast("date").alias("d_hi"),
+    )

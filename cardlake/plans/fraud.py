@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import full_name
-from cardlake.operators import asof
+from cardlake.operators import asof, scd2
 from cardlake.operators.sequence import with_neighbours
 from cardlake.plans import history as H
 from cardlake.plans.ingest import blacklist_fact, transaction_fact
@@ -96,26 +96,21 @@ def owner_timeline(feeds: Feeds, through: dt.date | None = None) -> DataFrame:
         F.rtrim("card_num").alias("card_key"), "account_num",
         F.col("effective_from").alias("card_from"), F.col("deleted_flg").alias("card_deleted"),
         "iv_from", "iv_to", "d_lo", "d_hi")
-    accounts = iv(feeds.account_snap, H.ACCOUNT)
-    clients = iv(feeds.client_snap, H.CLIENT)
-    chain = asof.intersect_timelines(cards, accounts, "account_num", "account_num", {
-        "valid_to": "account_valid_to", "client": "client", "effective_from": "account_from"})
-    chain = asof.intersect_timelines(chain, clients, "client", "client_id", {
-        "client_id": "client_id", "last_name": "last_name", "first_name": "first_name",
-        "patronymic": "patronymic", "passport_num": "passport_num",
-        "passport_valid_to": "passport_valid_to", "phone": "phone",
-        "effective_from": "client_from"})
-    listed = (blacklist_fact(feeds.blacklist_feed, through)
-              .groupBy("passport_num").agg(F.min("batch_date").alias("blacklisted_since")))
-    return chain.join(listed, "passport_num", "left")
+    return _chain(cards, iv(feeds.account_snap, H.ACCOUNT), iv(feeds.client_snap, H.CLIENT),
+                  blacklist_fact(feeds.blacklist_feed, through))
 
 
 # ---------------------------------------------------------------- enrichment + sequence
 
 def enriched_sequence(feeds: Feeds, rows: DataFrame, through: dt.date | None) -> DataFrame:
     """Fact rows (with ``run``) plus terminal city, card neighbours and owner columns."""
-    with_city = asof.asof_join(rows, terminal_timeline(feeds.terminal_feed, through),
-                               F.col("terminal"), "terminal_id")
+    return enrich_rows(rows, terminal_timeline(feeds.terminal_feed, through),
+                       owner_timeline(feeds, through))
+
+
+def enrich_rows(rows: DataFrame, terminals: DataFrame, owners: DataFrame) -> DataFrame:
+    """Join the terminal timeline, add card neighbours, join the owner timeline."""
+    with_city = asof.asof_join(rows, terminals, F.col("terminal"), "terminal_id")
     seq = with_neighbours(
         with_city, by=["run", "card_num"], order=sequence_order(),
         bucket=F.to_date("trans_date"),
@@ -123,11 +118,40 @@ def enriched_sequence(feeds: Feeds, rows: DataFrame, through: dt.date | None) ->
         lag1=["trans_date", "amt", "oper_result"],
         lag2=["trans_date", "amt", "oper_result"],
     )
-    owned = asof.asof_join(seq, owner_timeline(feeds, through), F.col("card_num"), "card_key")
+    owned = asof.asof_join(seq, owners, F.col("card_num"), "card_key")
     listed = F.coalesce(F.col("blacklisted_since") <= F.col("run"), F.lit(False))
     return owned.withColumn("blacklisted", listed)
 
 
+def timelines_from_histories(cards: DataFrame, accounts: DataFrame, clients: DataFrame,
+                             terminals: DataFrame, blacklist: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Terminal and owner timelines from stored history tables and the blacklist fact."""
+    def iv(rows, key):
+        return scd2.intervals_from_rows(rows, key)
+
+    term = iv(terminals, "terminal_id").select(
+        "terminal_id", "terminal_city", F.col("effective_from").alias("terminal_from"),
+        "iv_from", "iv_to", "d_lo", "d_hi")
+    card = iv(cards, "card_num").select(
+        F.rtrim("card_num").alias("card_key"), "account_num",
+        F.col("effective_from").alias("card_from"), F.col("deleted_flg").alias("card_deleted"),
+        "iv_from", "iv_to", "d_lo", "d_hi")
+    return term, _chain(card, iv(accounts, "account_num"), iv(clients, "client_id"), blacklist)
+
+
+def _chain(cards: DataFrame, accounts: DataFrame, clients: DataFrame,
+           blacklist: DataFrame) -> DataFrame:
+    chain = asof.intersect_timelines(cards, accounts, "account_num", "account_num", {
+        "valid_to": "account_valid_to", "client": "client", "effective_from": "account_from"})
+    chain = asof.intersect_timelines(chain, clients, "client", "client_id", {
+        "client_id": "client_id", "last_name": "last_name", "first_name": "first_name",
+        "patronymic": "patronymic", "passport_num": "passport_num",
+        "passport_valid_to": "passport_valid_to", "phone": "phone",
+        "effective_from": "client_from"})
+    listed = blacklist.groupBy("passport_num").agg(F.min("batch_date").alias("blacklisted_since"))
+    return chain.join(listed, "passport_num", "left")
+
+
 # ---------------------------------------------------------------- rules
 
 def city_hop() -> Column:
