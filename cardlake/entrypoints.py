@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.columns import tag_to_date
 from cardlake.plans import activity as A
+from cardlake.plans import estimates as S
 from cardlake.plans import fraud as FR
 from cardlake.plans import history as H
 from cardlake.plans import ingest as I
@@ -387,3 +388,45 @@ def load_restart_after_stop(spark: SparkSession, root: str, day: dt.date | None
 
 def _report_out(df: DataFrame) -> DataFrame:
     return df.select("batch_date", "event_dt", "passport", "fio", "phone", "event_type", "report_dt")
+
+
+# ------------------------------------------------------------------ estimates and profiles
+
+def approx_distinct_cards_per_terminal(spark: SparkSession, root: str) -> DataFrame:
+    return S.approx_distinct_cards_per_terminal(load_feeds(spark, root).txn_feed)
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return S.approx_amount_quantiles(load_feeds(spark, root).txn_feed)
+
+
+def approx_heavy_terminals(spark: SparkSession, root: str) -> DataFrame:
+    return S.approx_heavy_terminals(load_feeds(spark, root).txn_feed)
+
+
+def audit_sample(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    return S.audit_sample(load_feeds(spark, root).txn_feed, seed)
+
+
+def identity_link_components(spark: SparkSession, root: str) -> DataFrame:
+    return S.identity_link_components(load_feeds(spark, root).client_snap)
+
+
+def card_spend_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return S.card_spend_clusters(load_feeds(spark, root))
+
+
+def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return S.transaction_anomaly_scores(load_feeds(spark, root))
+
+
+def enrich_all_versions(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    f = load_feeds(spark, root)
+    return FR.enrich_all_versions(f, _day(f, day))
+
+
+def fraud_report_all_versions(spark: SparkSession, root: str, day: dt.date | None = None,
+                              report_ts: dt.datetime | None = None) -> DataFrame:
+    f = load_feeds(spark, root)
+    d = _day(f, day)
+    return FR.fraud_report_all_versions(f, d, _stamp(d, report_ts))

@@ -298,3 +298,56 @@ def rule_overlap_counts(feeds: Feeds) -> DataFrame:
     return per_day.select("batch_date", stacked.alias("r")).select(
         "batch_date", "r.rule", F.col("r.n_alone").cast("bigint").alias("n_alone"),
         F.col("r.n_labelled").cast("bigint").alias("n_labelled"))
+
+
+# ---------------------------------------------------------------- every stored version
+
+def _all_versions(feeds: Feeds, day: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Terminal versions and the card -> account -> client versions, all stored, through ``day``."""
+    terms = H.terminal_history(feeds.terminal_feed, day).select(
+        "terminal_id", "terminal_city", F.col("effective_from").alias("terminal_from"))
+    cards = H.card_history(feeds.card_snap, day).select(
+        F.rtrim("card_num").alias("card_key"), "account_num", F.col("effective_from").alias("card_from"))
+    accounts = H.account_history(feeds.account_snap, day).select(
+        "account_num", F.col("valid_to").alias("account_valid_to"), "client",
+        F.col("effective_from").alias("account_from"))
+    clients = H.client_history(feeds.client_snap, day).select(
+        "client_id", "last_name", "first_name", "patronymic", "passport_num", "passport_valid_to",
+        "phone", F.col("effective_from").alias("client_from"))
+    listed = blacklist_fact(feeds.blacklist_feed, day).select("passport_num").distinct() \
+        .withColumn("blacklisted", F.lit(True))
+    wide = (cards.join(accounts, "account_num", "left")
+            .join(clients, F.col("client") == F.col("client_id"), "left")
+            .join(listed, "passport_num", "left"))
+    return terms, wide
+
+
+def _wide_rows(feeds: Feeds, rows: DataFrame, day: dt.date) -> DataFrame:
+    terms, wide = _all_versions(feeds, day)
+    j = rows.join(terms, F.col("terminal") == F.col("terminal_id"), "left")
+    j = j.join(wide, F.col("card_num") == F.col("card_key"), "left")
+    return j.withColumn("blacklisted", F.coalesce("blacklisted", F.lit(False)))
+
+
+ALL_VERSION_COLUMNS = ENRICH_COLUMNS + ["card_from", "account_from", "client_from", "terminal_from"]
+
+
+def enrich_all_versions(feeds: Feeds, day: dt.date) -> DataFrame:
+    """Every loaded transaction paired with every stored version of its card chain and terminal."""
+    rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day, lookback_only=False)
+    return _wide_rows(feeds, rows, day).select(*ALL_VERSION_COLUMNS)
+
+
+def fraud_report_all_versions(feeds: Feeds, day: dt.date,
+                              report_ts: dt.datetime | None = None) -> DataFrame:
+    """The report over the all-versions join: each combination labelled on its own."""
+    rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day, lookback_only=True)
+    wide = _wide_rows(feeds, rows, day)
+    order = sequence_order() + [F.asc_nulls_first(c) for c in
+                                ("card_from", "account_from", "client_from", "terminal_from")]
+    seq = with_neighbours(
+        wide, by=["run", "card_num"], order=order, bucket=F.to_date("trans_date"),
+        lead1=["trans_date", "terminal_city"], lag1=["trans_date", "amt", "oper_result"],
+        lag2=["trans_date", "amt", "oper_result"])
+    labelled = in_scope(classify(seq)).where(F.col("event_type").isNotNull())
+    return labelled.select(*report_columns(labelled, report_ts))
