@@ -86,6 +86,14 @@ def terminal_timeline(terminal_feed: DataFrame, through: dt.date | None = None)
                      "iv_from", "iv_to", "d_lo", "d_hi")
 
 
+def terminal_timeline_final(terminal_feed: DataFrame) -> DataFrame:
+    """Terminal lookup intervals of the history after the last run, valid for any run."""
+    iv = H.intervals(terminal_feed, H.TERMINAL)
+    return iv.select("terminal_id", "terminal_city", F.col("effective_from").alias("terminal_from"),
+                     "iv_from", "iv_to", F.lit(None).cast("date").alias("d_lo"),
+                     F.lit(None).cast("date").alias("d_hi"))
+
+
 def owner_timeline(feeds: Feeds, through: dt.date | None = None) -> DataFrame:
     """Card -> account -> client -> blacklist, per card, for every time and run."""
     def iv(df, dim):
