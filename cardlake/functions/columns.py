@@ -48,11 +48,10 @@ def tag_to_date(file_name: str | Column) -> Column:
 def parse_trans_date(text: str | Column) -> Column:
     """A real calendar date-time written exactly as yyyy-MM-dd HH:mm:ss, else null."""
     c = col(text)
-    parsed = F.try_to_timestamp(c, F.lit(TRANS_DATE_FORMAT)).cast("timestamp_ntz")
-    # the parser is lenient about field widths, so the exact shape is checked too,
-    # and the parsed value must print back to the same text
-    exact = c.rlike(TRANS_DATE_PATTERN) & (F.date_format(parsed, TRANS_DATE_FORMAT) == c)
-    return F.when(exact, parsed)
+    # the parser resolves strictly (no 30 February, no hour 24) but accepts short
+    # fields, so the exact shape is checked with a pattern first
+    return F.when(c.rlike(TRANS_DATE_PATTERN),
+                  F.try_to_timestamp(c, F.lit(TRANS_DATE_FORMAT)).cast("timestamp_ntz"))
 
 
 def amount_is_valid(text: str | Column) -> Column:

@@ -5,7 +5,9 @@ the history stood after a given nightly run, by an equi-join on the key plus
 range conditions on time and run (see ``scd2.asof_intervals``). The card to
 account to client chain is resolved on the dimension side first: the
 intersection of the three version timelines is itself a timeline keyed by
-card, so the large fact table is joined once instead of three times.
+card, so the large fact table is joined once instead of three times. Every
+key's spans cover all (time, run) points (see ``scd2.asof_intervals``), so an
+intersection never loses a piece.
 """
 
 from __future__ import annotations
@@ -14,26 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_absent_spans(iv: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-    """Add, per key, an all-time span with null attributes for the runs before its first version.
-
-    With it, every key's intervals cover every (time, run) point, so
-    intersecting two timelines never loses a piece.
-    """
-    first = iv.groupBy(key).agg(F.min("d_lo").alias("d_hi"))
-    blank = first.select(
-        key,
-        *[F.lit(None).cast(iv.schema[a].dataType).alias(a) for a in attrs],
-        F.lit(None).cast("timestamp_ntz").alias("effective_from"),
-        F.lit(None).cast("int").alias("deleted_flg"),
-        F.lit(None).cast("timestamp_ntz").alias("iv_from"),
-        F.lit(None).cast("timestamp_ntz").alias("iv_to"),
-        F.lit(None).cast("date").alias("d_lo"),
-        "d_hi",
-    )
-    return iv.unionByName(blank)
-
-
 def overlap(a_from: Column, a_to: Column, b_from: Column, b_to: Column) -> Column:
     """Two half-open ranges overlap; null bounds are unbounded."""
     return ((a_from.isNull() | b_to.isNull() | (a_from < b_to))

@@ -40,23 +40,21 @@ from cardlake.functions.columns import one_day, open_ts
 LIVE, DEAD, NONE = 1, 2, 0
 
 
-def next_run_days(days: DataFrame, day_col: str = "d") -> DataFrame:
-    """Each run day with the run day after it. One row per day (bounded by the calendar)."""
+def day_table(per_day: DataFrame, day_col: str = "d") -> DataFrame:
+    """Add ``next_run`` (the following run day) to a table with one row per run day."""
     w = Window.orderBy(day_col)
-    return days.select(day_col).distinct().select(
-        day_col, F.lead(day_col).over(w).alias("next_run"))
+    return per_day.withColumn("next_run", F.lead(day_col).over(w))
 
 
-def with_gaps(records: DataFrame, key: str, run_days: DataFrame) -> DataFrame:
+def with_gaps(records: DataFrame, key: str) -> DataFrame:
     """Add ``gap``: the next run day as a timestamp when the key is missing on it.
 
-    ``records`` has one row per key and listed day ``d``. A key has at most one
-    record per run day, so the window over a key is bounded by the calendar.
+    ``records`` has one row per key and listed day ``d`` and carries
+    ``next_run``. A key has at most one record per run day, so the window
+    over a key is bounded by the calendar.
     """
-    nxt = next_run_days(run_days)
     w = Window.partitionBy(key).orderBy("d")
-    recs = records.join(F.broadcast(nxt), "d", "left").withColumn(
-        "_next_listed", F.lead("d").over(w))
+    recs = records.withColumn("_next_listed", F.lead("d").over(w))
     missing = F.col("next_run").isNotNull() & (
         F.col("_next_listed").isNull() | (F.col("_next_listed") > F.col("next_run")))
     return recs.withColumn("gap", F.when(missing, F.col("next_run").cast("timestamp_ntz"))) \
@@ -173,7 +171,9 @@ def asof_intervals(folded: DataFrame, key: str, attr_names: list[str],
     With ``per_run`` every interval also carries the range of runs ``[d_lo,
     d_hi)`` it holds for; otherwise only the state after ``through`` (or after
     all runs) is returned. Versions are opened in start order, so the versions
-    known after a run are always a prefix of the list.
+    known after a run are always a prefix of the list. With ``per_run`` a key also
+    gets one all-time span with null attributes for the runs before its first
+    version, so its spans cover every (time, run) point.
     """
     vs = _upto(F.col("versions"), through)
 
@@ -193,7 +193,18 @@ def asof_intervals(folded: DataFrame, key: str, attr_names: list[str],
         followed = span(nxt["efrom"], nxt["opened"], no_day)
         return F.when(nxt.isNull(), F.array(alone)).otherwise(F.array(alone, followed))
 
-    rows = folded.select(key, F.explode(F.flatten(F.transform(vs, spans))).alias("s"))
+    all_spans = F.flatten(F.transform(vs, spans))
+    if per_run:
+        # before its first version is known, a key has one all-time span with null attributes
+        first = F.try_element_at(vs, F.lit(1))
+        blank = F.struct(*[c.alias(k) for k, c in dict(
+            efrom=F.lit(None).cast("timestamp_ntz"), flag=F.lit(None).cast("int"),
+            opened=F.lit(None).cast("date"),
+            attrs=F.lit(None).cast(folded.schema["versions"].dataType.elementType["attrs"].dataType),
+            iv_from=F.lit(None).cast("timestamp_ntz"), iv_to=F.lit(None).cast("timestamp_ntz"),
+            d_lo=F.lit(None).cast("date"), d_hi=first["opened"]).items()])
+        all_spans = F.when(first.isNull(), all_spans).otherwise(F.concat(F.array(blank), all_spans))
+    rows = folded.select(key, F.explode(all_spans).alias("s"))
     if not per_run:
         rows = rows.where(F.col("s.d_hi").isNull())
     cols = [F.col(key)] + [F.col("s.attrs")[n].alias(n) for n in attr_names] + [

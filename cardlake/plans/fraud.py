@@ -81,7 +81,6 @@ def fact_rows_for_all_runs(fact: DataFrame, run_days: DataFrame) -> DataFrame:
 
 def terminal_timeline(terminal_feed: DataFrame, through: dt.date | None = None) -> DataFrame:
     iv = H.intervals(terminal_feed, H.TERMINAL, through, per_run=True)
-    iv = asof.with_absent_spans(iv, "terminal_id", list(H.TERMINAL.attrs))
     return iv.select("terminal_id", "terminal_city", F.col("effective_from").alias("terminal_from"),
                      "iv_from", "iv_to", "d_lo", "d_hi")
 
@@ -97,8 +96,7 @@ def terminal_timeline_final(terminal_feed: DataFrame) -> DataFrame:
 def owner_timeline(feeds: Feeds, through: dt.date | None = None) -> DataFrame:
     """Card -> account -> client -> blacklist, per card, for every time and run."""
     def iv(df, dim):
-        return asof.with_absent_spans(H.intervals(df, dim, through, per_run=True),
-                                      dim.key, list(dim.attrs))
+        return H.intervals(df, dim, through, per_run=True)
 
     cards = iv(feeds.card_snap, H.CARD).select(
         F.rtrim("card_num").alias("card_key"), "account_num",

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.columns import open_ts, same_value, tag_to_date
+from cardlake.functions.columns import change_ts, open_ts, same_value, tag_to_date
 from cardlake.operators import scd2
-from cardlake.plans.ingest import flagged_changes
+from cardlake.plans.ingest import conform_snapshot
 
 
 @dataclass(frozen=True)
@@ -39,13 +39,20 @@ TERMINAL_TRACKED = Dimension("terminal", "terminals", "terminal_id", TERMINAL.at
 SOURCE_DIMENSIONS = {"card": CARD, "account": ACCOUNT, "client": CLIENT}
 
 
-def source_records(snap: DataFrame, dim: Dimension) -> tuple[DataFrame, DataFrame]:
-    """Per key and dump day: listed, taken by the extract, change stamp, attributes."""
-    rows = flagged_changes(snap, dim.source)
-    records = rows.select(dim.key, F.col("snapshot_dt").alias("d"), "taken",
-                          F.col("change_ts").alias("c"), *dim.attrs)
-    run_days = snap.select(F.col("snapshot_dt").alias("d")).where(F.col("d").isNotNull())
-    return records, run_days
+def source_records(snap: DataFrame, dim: Dimension) -> DataFrame:
+    """Per key and dump day: taken by the extract, change stamp, attributes, next run day.
+
+    One aggregation gives the per-day table (watermark before the day, next
+    run day); it is broadcast back to the rows, bounded by the calendar.
+    """
+    rows = conform_snapshot(snap, dim.source).withColumn("change_ts", change_ts())
+    per_day = rows.groupBy(F.col("snapshot_dt").alias("d")).agg(F.max("change_ts").alias("_m"))
+    before = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, -1)
+    days = scd2.day_table(per_day.select("d", F.max("_m").over(before).alias("_wm")))
+    recs = rows.withColumnRenamed("snapshot_dt", "d").join(F.broadcast(days), "d")
+    taken = F.col("change_ts").isNotNull() & (F.col("_wm").isNull() | (F.col("change_ts") > F.col("_wm")))
+    return recs.select(dim.key, "d", F.coalesce(taken, F.lit(False)).alias("taken"),
+                       F.col("change_ts").alias("c"), *dim.attrs, "next_run")
 
 
 def terminal_day_rows(terminal_feed: DataFrame) -> DataFrame:
@@ -56,21 +63,18 @@ def terminal_day_rows(terminal_feed: DataFrame) -> DataFrame:
             .select("terminal_id", "d", "r.*", "n_rows"))
 
 
-def terminal_records(terminal_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def terminal_records(terminal_feed: DataFrame) -> DataFrame:
     rows = terminal_day_rows(terminal_feed)
-    records = rows.select("terminal_id", "d", F.lit(True).alias("taken"),
-                          F.lit(None).cast("timestamp_ntz").alias("c"), *TERMINAL.attrs)
-    run_days = terminal_feed.select(tag_to_date("file_name").alias("d")).where(F.col("d").isNotNull())
-    return records, run_days
+    days = scd2.day_table(rows.select("d").distinct())
+    return rows.join(F.broadcast(days), "d").select(
+        "terminal_id", "d", F.lit(True).alias("taken"), F.lit(None).cast("timestamp_ntz").alias("c"),
+        *TERMINAL.attrs, "next_run")
 
 
 def fold(df: DataFrame, dim: Dimension) -> DataFrame:
     """Every key of the dimension with the ordered list of versions it gained."""
-    if dim.source == "terminals":
-        records, run_days = terminal_records(df)
-    else:
-        records, run_days = source_records(df, dim)
-    records = scd2.with_gaps(records, dim.key, run_days)
+    records = terminal_records(df) if dim.source == "terminals" else source_records(df, dim)
+    records = scd2.with_gaps(records, dim.key)
     return scd2.fold_versions(records, dim.key, list(dim.attrs), dim.mode)
 
 

@@ -68,12 +68,38 @@ class Feeds:
         return replace(self, **kwargs)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landing table ``<root>/<name>.parquet`` with its declared schema."""
-    df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
-    return conform(df, FEED_SCHEMAS[name]) if name in FEED_SCHEMAS else df
-
-
-def load_feeds(spark: SparkSession, root: str) -> Feeds:
-    """The six feeds of a landing folder."""
-    return Feeds(**{name: read_table(spark, root, name) for name in FEED_SCHEMAS})
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """One landing table ``<root>/<name>.parquet`` with its declared schema.
+
+    A table stored as a few large files of one row group each is read by a few
+    tasks only; with ``spread`` such a table (if it is not tiny) is dealt
+    round-robin over the session's default parallelism so that parsing and
+    map-side work use every core. A table that comes in many files, the normal
+    case for a big landing folder, is left as it is.
+    """
+    path = os.path.join(root, f"{name}.parquet")
+    df = spark.read.parquet(path)
+    df = conform(df, FEED_SCHEMAS[name]) if name in FEED_SCHEMAS else df
+    if spread:
+        want = spark.sparkContext.defaultParallelism
+        files, size = _footprint(spark, path)
+        if files < want and size >= SPREAD_MIN_BYTES:
+            df = df.repartition(want)
+    return df
+
+
+# Tables smaller than this on disk are cheap to scan in one task.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
+def _footprint(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number of data files and bytes under a path (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    summary = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p)
+    return int(summary.getFileCount()), int(summary.getLength())
+
+
+def load_feeds(spark: SparkSession, root: str, spread: bool = True) -> Feeds:
+    """The six feeds of a landing folder; ``spread`` as in ``read_table``."""
+    return Feeds(**{name: read_table(spark, root, name, spread) for name in FEED_SCHEMAS})
