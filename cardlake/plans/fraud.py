@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.columns import full_name
+from cardlake.functions.columns import full_name, tag_to_date
 from cardlake.operators import asof, scd2
 from cardlake.operators.sequence import with_neighbours
 from cardlake.plans import history as H
@@ -263,14 +263,19 @@ def city_hop_pairs(feeds: Feeds, day: dt.date) -> DataFrame:
         minutes.cast("double").alias("minutes_apart"))
 
 
+def run_days_of(feeds: Feeds) -> DataFrame:
+    """Batch days with a transaction file, from the file names alone (one row per day)."""
+    return feeds.txn_feed.select(tag_to_date("file_name").alias("batch_date")).distinct() \
+        .where(F.col("batch_date").isNotNull())
+
+
 def labelled_in_scope(feeds: Feeds, day: dt.date | None = None) -> DataFrame:
     """Enriched, labelled, in-scope rows of one run (``day``) or of every run (None)."""
     fact = transaction_fact(feeds.txn_feed)
     if day is not None:
         rows = fact_rows_for_day(fact, day, lookback_only=True)
     else:
-        run_days = transaction_fact(feeds.txn_feed).select("batch_date").distinct()
-        rows = fact_rows_for_all_runs(fact, run_days)
+        rows = fact_rows_for_all_runs(fact, run_days_of(feeds))
     return in_scope(classify(enriched_sequence(feeds, rows, day)))
 
 
@@ -295,8 +300,7 @@ def rule_overlap_counts(feeds: Feeds) -> DataFrame:
         labelled = F.count(F.when(F.col("event_type") == name, F.lit(1)))
         aggs += [alone.alias(f"a{i}"), labelled.alias(f"l{i}")]
     per_day = rows.groupBy(F.col("run").alias("batch_date")).agg(*aggs)
-    run_days = transaction_fact(feeds.txn_feed).select("batch_date").distinct()
-    per_day = run_days.join(per_day, "batch_date", "left")
+    per_day = run_days_of(feeds).join(per_day, "batch_date", "left")
     stacked = F.explode(F.array(*[
         F.struct(F.lit(name).alias("rule"), F.coalesce(F.col(f"a{i}"), F.lit(0)).alias("n_alone"),
                  F.coalesce(F.col(f"l{i}"), F.lit(0)).alias("n_labelled"))
