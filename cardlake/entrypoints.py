@@ -287,6 +287,10 @@ def repeat_flagged_clients(spark: SparkSession, root: str) -> DataFrame:
     return A.repeat_flagged_clients(load_feeds(spark, root))
 
 
+def terminal_fraud_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return A.terminal_fraud_hotspots(load_feeds(spark, root))
+
+
 # ------------------------------------------------------------------ monitoring
 
 def terminal_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:

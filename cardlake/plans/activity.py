@@ -208,3 +208,46 @@ def repeat_flagged_clients(feeds: Feeds, min_days: int = 2) -> DataFrame:
         F.min("run").alias("first_batch"), F.max("run").alias("last_batch"),
         F.count_distinct("event_type").alias("n_types"))
     return agg.where(F.col("n_days") >= min_days)
+
+
+def terminal_hotspots(traffic: DataFrame, reported: DataFrame, min_lift: float = 3.0,
+                      min_reported: int = 2) -> DataFrame:
+    """Terminal-weeks whose share of reported transactions far exceeds their share of traffic.
+
+    ``traffic`` holds every loaded transaction and ``reported`` the reported
+    ones, both with ``terminal`` and ``trans_date``. Per Monday-based week,
+    ``lift`` is the terminal's share of the week's reported transactions over
+    its share of the week's traffic; rows with ``lift >= min_lift`` and at
+    least ``min_reported`` reported transactions are kept. Both counts are
+    partial aggregates shuffled on (week, terminal), so a busy terminal costs
+    one row per task; the week totals are one row per calendar week and are
+    broadcast.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("trans_date"))).alias("week")
+
+    def per_terminal(df: DataFrame, name: str) -> DataFrame:
+        return df.where(F.col("terminal").isNotNull()).groupBy(week, "terminal") \
+            .agg(F.count(F.lit(1)).alias(name))
+
+    tx = per_terminal(traffic, "n_tx")
+    rep = per_terminal(reported, "n_reported")
+    totals = tx.groupBy("week").agg(F.sum("n_tx").alias("week_tx")).join(
+        rep.groupBy("week").agg(F.sum("n_reported").alias("week_reported")), "week")
+    j = rep.join(tx, ["week", "terminal"]).join(F.broadcast(totals), "week")
+    traffic_share = F.col("n_tx") / F.col("week_tx")
+    reported_share = F.col("n_reported") / F.col("week_reported")
+    out = j.select("week", "terminal", "n_tx", "n_reported",
+                   traffic_share.alias("traffic_share"), reported_share.alias("reported_share"),
+                   (reported_share / traffic_share).alias("lift"))
+    return out.where((F.col("lift") >= min_lift) & (F.col("n_reported") >= min_reported))
+
+
+def terminal_fraud_hotspots(feeds: Feeds, min_lift: float = 3.0, min_reported: int = 2) -> DataFrame:
+    """Weekly hotspot terminals over every batch day.
+
+    A transaction counts as reported when the run that loaded it labels it,
+    so each loaded row is counted once even where later runs also see it.
+    """
+    labelled = FR.labelled_in_scope(feeds, None)
+    reported = labelled.where(F.col("event_type").isNotNull() & (F.col("run") == F.col("batch_date")))
+    return terminal_hotspots(transaction_fact(feeds.txn_feed), reported, min_lift, min_reported)
