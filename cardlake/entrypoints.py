@@ -143,6 +143,14 @@ def card_owner_as_of(spark: SparkSession, root: str, at: dt.datetime | None = No
     return H.card_owner_as_of(f.card_snap, f.account_snap, f.client_snap, at)
 
 
+def client_history_as_of(spark: SparkSession, root: str, at: dt.datetime | None = None) -> DataFrame:
+    """Client versions at ``at``; by default noon of the last batch day."""
+    f = load_feeds(spark, root)
+    if at is None:
+        at = dt.datetime.combine(last_batch_day(f), dt.time(12))
+    return H.client_as_of(f.client_snap, at)
+
+
 def history_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     f = load_feeds(spark, root)
     return H.history_integrity_check(f.card_snap, f.account_snap, f.client_snap, f.terminal_feed)

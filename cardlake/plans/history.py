@@ -155,19 +155,28 @@ def current_card_owner(card_snap: DataFrame, account_snap: DataFrame,
                     "first_name", "patronymic", "passport_num", "phone"))
 
 
-def card_owner_as_of(card_snap: DataFrame, account_snap: DataFrame, client_snap: DataFrame,
-                     at: dt.datetime) -> DataFrame:
-    """Card, account and client versions in effect at ``at`` for every card ever stored."""
+def _at(df: DataFrame, dim: Dimension, at: dt.datetime) -> DataFrame:
+    """Lookup intervals of a dimension that contain the time ``at``."""
     t = F.lit(at).cast("timestamp_ntz")
+    return intervals(df, dim).where(scd2.in_effect(t, F.col("iv_from"), F.col("iv_to")))
+
+
+def client_as_of(client_snap: DataFrame, at: dt.datetime) -> DataFrame:
+    """Every client's version in effect at ``at``, one row per client.
+
+    The same lookup the owner chain and the fraud rules use; ``deleted_flg`` is
+    1 where the client had been removed from the source by then.
+    """
+    return _at(client_snap, CLIENT, at).select("client_id", *CLIENT.attrs, "deleted_flg")
 
-    def at_t(df: DataFrame, dim: Dimension) -> DataFrame:
-        iv = intervals(df, dim)
-        return iv.where(scd2.in_effect(t, F.col("iv_from"), F.col("iv_to")))
 
-    cards = at_t(card_snap, CARD).select(F.rtrim("card_num").alias("card_num"), "account_num",
-                                         F.col("deleted_flg").alias("card_deleted"))
-    accounts = at_t(account_snap, ACCOUNT).select("account_num", "valid_to", "client")
-    clients = at_t(client_snap, CLIENT).select("client_id", "passport_num")
+def card_owner_as_of(card_snap: DataFrame, account_snap: DataFrame, client_snap: DataFrame,
+                     at: dt.datetime) -> DataFrame:
+    """Card, account and client versions in effect at ``at`` for every card ever stored."""
+    cards = _at(card_snap, CARD, at).select(F.rtrim("card_num").alias("card_num"), "account_num",
+                                            F.col("deleted_flg").alias("card_deleted"))
+    accounts = _at(account_snap, ACCOUNT, at).select("account_num", "valid_to", "client")
+    clients = client_as_of(client_snap, at).select("client_id", "passport_num")
     return (cards.join(accounts, "account_num", "left")
             .join(clients, F.col("client") == F.col("client_id"), "left")
             .select("card_num", "account_num", "card_deleted", "valid_to", "client_id",

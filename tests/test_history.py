@@ -83,3 +83,25 @@ def test_vanished_keys_are_the_tombstones(feeds_small):
     v = H.vanished_keys(f.account_snap, f.card_snap, f.client_snap, f.terminal_feed)
     tomb = H.card_history(f.card_snap).where("deleted_flg = 1").count()
     assert v.where("dimension = 'card'").count() == tomb
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_client_as_of_takes_latest_start_at_or_before(spark, folder):
+    """Per client: the stored version with the latest start at or before the time, else the first."""
+    from cardlake.sources.tables import load_feeds
+
+    feeds = load_feeds(spark, data_dir(folder))
+    stored = H.client_history(feeds.client_snap).collect()
+    cols = ["client_id", *H.CLIENT.attrs, "deleted_flg"]
+    starts = sorted({r["effective_from"] for r in stored})
+    for at in (starts[0] - dt.timedelta(days=1), starts[len(starts) // 2], starts[-1]):
+        by_key = {}
+        for r in stored:
+            by_key.setdefault(r["client_id"], []).append(r)
+        want = Counter()
+        for versions in by_key.values():
+            versions.sort(key=lambda r: r["effective_from"])
+            before = [r for r in versions if r["effective_from"] <= at]
+            pick = before[-1] if before else versions[0]
+            want[tuple(pick[c] for c in cols)] += 1
+        assert bag(H.client_as_of(feeds.client_snap, at), cols) == want
