@@ -1,9 +1,11 @@
-"""Connected components of a graph given as an edge list, by min-label propagation.
+"""Connected components of a graph given as an edge list, by alternating stars.
 
-Each round gives every node the smallest label among itself and its
-neighbours; labels only fall, so the loop ends when a round changes nothing
-(one scalar count per round). Labels are checkpointed to the shared
-checkpoint folder each round so the lineage stays short.
+A round first links every node's larger neighbours to its smallest one, then
+its smaller neighbours to the smallest of them. Both keep the components as
+they are and shorten every path, so the rounds grow with the logarithm of the
+longest chain. A node with very many edges is never gathered in one group: its
+smallest neighbour comes from a partial aggregation, and the join that hands it
+out can be split. Each round's edges are checkpointed to the shared folder.
 """
 
 from __future__ import annotations
@@ -14,23 +16,40 @@ from pyspark.sql import functions as F
 from cardlake.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``nodes(id)``, ``edges(src, dst)`` -> ``(id, component)``; component is the smallest id."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                                F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), "label")
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        changed = best.join(labels.withColumnRenamed("label", "old"), "id") \
-            .where(F.col("label") < F.col("old")).limit(1).count()
-        labels = best.checkpoint()
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``nodes(id)``, ``edges(src, dst)`` -> ``(id, component)``; component is the smallest id.
+
+    Repeated edges, self-links and links given in either direction count once;
+    a null end links nothing. A node without links is its own component.
+    """
+    checkpoint_root(nodes.sparkSession)
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root"))
+             .distinct().checkpoint())
+    before = None
+    while (now := _footprint(links)) != before:
+        before = now
+        links = _small_star(_large_star(links)).checkpoint()
+    return (nodes.select("id").distinct()
+            .join(links.withColumnRenamed("node", "id"), "id", "left")
+            .select("id", F.coalesce("root", "id").alias("component")))
+
+
+def _footprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
+    smallest = both.groupBy("node").agg(F.min("root").alias("low")) \
+        .select("node", F.least("node", "low").alias("low"))
+    return (both.where(F.col("root") > F.col("node")).join(smallest, "node")
+            .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("node").agg(F.min("root").alias("low"))
+    moved = links.join(smallest, "node").where(F.col("root") != F.col("low")) \
+        .select(F.col("root").alias("node"), F.col("low").alias("root"))
+    return moved.unionByName(smallest.withColumnRenamed("low", "root")).distinct()
