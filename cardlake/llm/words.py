@@ -37,10 +37,11 @@ SPACED = _byte_table(b" \t\n\x0b\x0c\r")
 LETTERED = _byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
-@lru_cache(maxsize=1)
-def _byte_codes() -> np.ndarray:
+@lru_cache(maxsize=2)
+def _byte_codes(fold: bool) -> np.ndarray:
     codes = np.random.default_rng(20250301).integers(1, 1 << 63, 256, dtype=np.uint64)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    if fold:
+        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
     return codes
 
 
@@ -88,9 +89,12 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYT
 
 
 class Words:
-    """The words of one block: byte ``starts`` and ``ends``, ``hashes``, and ``first``, each text's first word (one entry more than texts)."""
+    """The words of one block: byte ``starts`` and ``ends``, ``hashes``, and ``first``, each text's first word (one entry more than texts).
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, table: np.ndarray):
+    ``fold=False`` tells capitals apart; ``split(data, starts, ends)`` may name bytes inside words where another word begins.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, table: np.ndarray, fold: bool = True, split=None):
         inside = np.zeros(len(data) + 2, dtype=bool)
         inside[1:-1] = table[data]
         edge = inside[1:] & ~inside[:-1]
@@ -100,9 +104,13 @@ class Words:
         last[cuts] = inside[cuts]
         self.starts = np.flatnonzero(edge)
         self.ends = np.flatnonzero(last)
+        if split is not None and len(self.starts):
+            more = split(data, self.starts, self.ends)
+            self.starts = np.sort(np.concatenate([self.starts, more]))
+            self.ends = np.sort(np.concatenate([self.ends, more]))
         self.first = np.searchsorted(self.starts, offsets)
         total = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_byte_codes()[data] * _powers(_MULTIPLIER, len(data)), out=total[1:])
+        np.cumsum(_byte_codes(fold)[data] * _powers(_MULTIPLIER, len(data)), out=total[1:])
         sums = total[self.ends] - total[self.starts]
         self.hashes = mixed(sums * _powers(_INVERSE, len(data) + 1)[self.starts])
 
