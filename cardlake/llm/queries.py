@@ -8,10 +8,12 @@ one row per document or page with short digests of them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import decontaminate, line_dedup
+from cardlake.llm import decontaminate, fingerprints, jaccard_join, line_dedup, packing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +34,33 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces in sequences of 4096."""
+    return packing.pack_documents(_table(spark, folder, "documents"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a copy whose second half comes from the next one."""
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = fingerprints.with_next(docs.withColumn("sig", fingerprints.signature(F.col("text"))), ["text", "sig"])
+    size = F.char_length("text")
+    half = F.floor(size / 2).cast("int")
+    rows = rows.withColumn("n_chars", size.cast("long")).withColumn("edited", F.concat(
+        F.substring("text", F.lit(1), size - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half)))
+    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "sig", "next_sig",
+                       fingerprints.signature(F.col("edited")).alias("edited_sig"))
+    return rows.select("doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("sig")).alias("fingerprint"),
+                       fingerprints.as_text(F.col("edited_sig")).alias("edited_fingerprint"),
+                       fingerprints.likeness(F.col("sig"), F.col("edited_sig")).alias("near_edited"),
+                       F.coalesce(fingerprints.likeness(F.col("sig"), F.col("next_sig")), F.lit(0.0)).alias("near_next"))
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined by a Jaccard similarity of 0.9 on three-word shingles, named by their smallest id."""
+    found = jaccard_join.similar_groups(_table(spark, folder, "documents"), n=3, percent=90)
+    smallest = found.where("group_id is not null").groupBy("group_id").agg(F.min("doc_id").alias("component_id"))
+    return found.join(smallest, "group_id", "left").select(
+        "doc_id", F.col("n_grams").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
