@@ -30,9 +30,9 @@ from cardlake.llm.tokens import encoder
 from cardlake.session import checkpoint_root
 
 #: Length classes; pieces count as rounded up to the next ``sequence length / CLASSES``.
-CLASSES = 512
+CLASSES = 256
 #: Column generation stops when no solution can be better by more than this share.
-TOLERANCE = 1e-3
+TOLERANCE = 3e-3
 #: Pieces that one task ranks.
 BUCKET_ROWS = 200_000
 

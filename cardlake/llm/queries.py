@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import decontaminate, fingerprints, jaccard_join, line_dedup, packing
+from cardlake.llm import decontaminate, fingerprints, jaccard_join, language, line_dedup, packing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,16 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     smallest = found.where("group_id is not null").groupBy("group_id").agg(F.min("doc_id").alias("component_id"))
     return found.join(smallest, "group_id", "left").select(
         "doc_id", F.col("n_grams").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _remainder(divisor: int):
+    """The part of the data a document belongs to, for holding out a share of the labels."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.fit(language.training_sample(docs.where(_remainder(3) != 1)))
+    return language.identify(docs, model).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), "score")

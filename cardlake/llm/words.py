@@ -109,10 +109,22 @@ class Words:
             self.starts = np.sort(np.concatenate([self.starts, more]))
             self.ends = np.sort(np.concatenate([self.ends, more]))
         self.first = np.searchsorted(self.starts, offsets)
-        total = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_byte_codes(fold)[data] * _powers(_MULTIPLIER, len(data)), out=total[1:])
-        sums = total[self.ends] - total[self.starts]
-        self.hashes = mixed(sums * _powers(_INVERSE, len(data) + 1)[self.starts])
+        self._total = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_byte_codes(fold)[data] * _powers(_MULTIPLIER, len(data)), out=self._total[1:])
+        self.hashes = self.spans(self.starts, self.ends)
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of any byte ranges of the block; equal bytes have equal hashes."""
+        sums = self._total[ends] - self._total[starts]
+        return mixed(sums * _powers(_INVERSE, len(self._total))[starts])
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hash of each word's first ``size`` bytes."""
+        return self.spans(self.starts, np.minimum(self.starts + size, self.ends))
+
+    def suffixes(self, size: int) -> np.ndarray:
+        """Hash of each word's last ``size`` bytes."""
+        return self.spans(np.maximum(self.ends - size, self.starts), self.ends)
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)

@@ -16,14 +16,14 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 def test_plan_holds_the_histogram_exactly_and_is_nearly_full():
     rng = random.Random(3)
     for many in (40, 5000):
-        histogram = Counter(min(512, int(rng.lognormvariate(4, 1)) + 1) for _ in range(many))
+        histogram = Counter(min(256, int(rng.lognormvariate(3.3, 1)) + 1) for _ in range(many))
         used, sequences = Counter(), 0
         for times, pattern in packing_plan(histogram):
-            assert sum(s * k for s, k in pattern.items()) <= 512
+            assert sum(s * k for s, k in pattern.items()) <= 256
             used.update({s: k * times for s, k in pattern.items()})
             sequences += times
         assert used == histogram
-        assert sequences <= sum(s * n for s, n in histogram.items()) / 512 * 1.01 + 1
+        assert sequences <= sum(s * n for s, n in histogram.items()) / 256 * 1.01 + 1
 
 
 def test_fractional_optimum_of_a_known_case():
