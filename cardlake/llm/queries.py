@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import decontaminate, fingerprints, jaccard_join, language, line_dedup, packing
+from cardlake.llm import decontaminate, fingerprints, jaccard_join, language, line_dedup, packing, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(language.training_sample(docs.where(_remainder(3) != 1)))
     return language.identify(docs, model).select(
         "doc_id", (_remainder(3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """Documents with the mark ``label``, where they have one."""
+    labels = _table(spark, folder, "labels").where(F.col(label).isNotNull()).select("doc_id", label)
+    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    model = toxicity.fit(_labelled(spark, folder, "toxic").where(_remainder(4) != 2))
+    return toxicity.score(_table(spark, folder, "documents"), model).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
