@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import decontaminate, fingerprints, jaccard_join, language, line_dedup, packing, toxicity
+from cardlake.llm import decontaminate, fingerprints, jaccard_join, language, line_dedup, packing, quality, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +90,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(_labelled(spark, folder, "toxic").where(_remainder(4) != 2))
     return toxicity.score(_table(spark, folder, "documents"), model).select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    model = quality.fit(_labelled(spark, folder, "quality").where(_remainder(5) != 0))
+    return quality.score(_table(spark, folder, "documents"), model).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
