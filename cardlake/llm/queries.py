@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import decontaminate, fingerprints, jaccard_join, language, line_dedup, packing, quality, toxicity
+from cardlake.llm import decontaminate, fingerprints, html_text, jaccard_join, language, line_dedup, packing, quality, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +97,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(_labelled(spark, folder, "quality").where(_remainder(5) != 0))
     return quality.score(_table(spark, folder, "documents"), model).select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without the site around it."""
+    return html_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
