@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import decontaminate, fingerprints, html_text, jaccard_join, language, line_dedup, packing, quality, toxicity
+from cardlake.llm import decontaminate, fingerprints, html_text, jaccard_join, language, licenses, line_dedup, packing, quality, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +102,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, without the site around it."""
     return html_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document, with the families named in it."""
+    docs = _table(spark, folder, "documents")
+    return licenses.scan(docs, licenses.fit(docs)).select(
+        "doc_id", F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.array_sort(F.array_distinct("notices.family")), ",").alias("families"), "notices")
