@@ -22,10 +22,9 @@ def one_day():
     return F.expr("INTERVAL 1 DAY")
 
 # Transaction time as written in the daily files.
-TRANS_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-TRANS_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TRANS_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Amount with a decimal comma: digits, optionally a comma and one or two digits.
-AMOUNT_PATTERN = r"^[0-9]+(,[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[0-9]+(,[0-9]{1,2})?\z"
 # Date tag DDMMYYYY before the extension of a feed file name.
 TAG_PATTERN = r"_([0-9]{8})\.[A-Za-z0-9]+$"
 
@@ -48,15 +47,14 @@ def tag_to_date(file_name: str | Column) -> Column:
 def parse_trans_date(text: str | Column) -> Column:
     """A real calendar date-time written exactly as yyyy-MM-dd HH:mm:ss, else null."""
     c = col(text)
-    # the parser resolves strictly (no 30 February, no hour 24) but accepts short
-    # fields, so the exact shape is checked with a pattern first
-    return F.when(c.rlike(TRANS_DATE_PATTERN),
-                  F.try_to_timestamp(c, F.lit(TRANS_DATE_FORMAT)).cast("timestamp_ntz"))
+    # The cast refuses 30 February and hour 24 and knows no time zone, but takes other
+    # shapes too, so the exact one is checked with a pattern first.
+    return F.when(c.rlike(TRANS_DATE_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def amount_is_valid(text: str | Column) -> Column:
     c = col(text)
-    return c.isNotNull() & c.rlike(AMOUNT_PATTERN) & (F.length(F.split(c, ",").getItem(0)) <= 16)
+    return c.isNotNull() & c.rlike(AMOUNT_PATTERN)
 
 
 def parse_amount(text: str | Column) -> Column:

@@ -106,13 +106,18 @@ def unknown_card_transactions(txn_feed: DataFrame, card_snap: DataFrame,
 
 def dormant_card_reactivation(txn_feed: DataFrame, days: int = 14,
                               through: dt.date | None = None) -> DataFrame:
-    """Card uses that come at least ``days`` days after the card's previous transaction."""
+    """Card uses that come at least ``days`` days after the card's previous transaction.
+
+    The card's distinct times are compared, so every repeat of a use counts.
+    """
     fact = transaction_fact(txn_feed, through).where(F.col("card_num").isNotNull())
-    seq = with_neighbours(fact, by=["card_num"], order=[F.asc("trans_date")],
+    times = fact.select("card_num", "trans_date").distinct()
+    seq = with_neighbours(times, by=["card_num"], order=[F.asc("trans_date")],
                           bucket=F.to_date("trans_date"), lead1=[], lag1=["trans_date"], lag2=[])
     gap_secs = F.unix_timestamp(F.col("trans_date").cast("timestamp")) - \
         F.unix_timestamp(F.col("prev_trans_date").cast("timestamp"))
-    return (seq.where(F.col("trans_date") >= F.col("prev_trans_date") + F.expr(f"INTERVAL {days} DAYS"))
+    back = seq.where(F.col("trans_date") >= F.col("prev_trans_date") + F.expr(f"INTERVAL {days} DAYS"))
+    return (fact.select("card_num", "trans_id", "trans_date").join(back, ["card_num", "trans_date"])
             .select("card_num", "trans_id", "trans_date", "prev_trans_date",
                     F.floor(gap_secs / 86400).cast("int").alias("gap_days")))
 

@@ -4,7 +4,6 @@ WITH t AS (
          CAST(strptime(regexp_extract(file_name, '_([0-9]{8})\.[A-Za-z0-9]+$', 1), '%d%m%Y') AS DATE) AS batch_date,
          CASE WHEN regexp_full_match(coalesce(transaction_date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
                 AND regexp_full_match(coalesce(amount, ''), '[0-9]+(,[0-9]{1,2})?')
-                AND length(split_part(amount, ',', 1)) <= 16
               THEN try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') END AS valid_ts
   FROM txn_feed)
 SELECT file_name, batch_date,

@@ -6,8 +6,7 @@ WITH fact AS (
   FROM txn_feed
   WHERE regexp_full_match(coalesce(transaction_date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
     AND try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-    AND regexp_full_match(coalesce(amount, ''), '[0-9]+(,[0-9]{1,2})?')
-    AND length(split_part(amount, ',', 1)) <= 16)
+    AND regexp_full_match(coalesce(amount, ''), '[0-9]+(,[0-9]{1,2})?'))
 SELECT c.card_num, c.first_seen, c.create_dt, f.first_trans_date,
        epoch(f.first_trans_date - c.create_dt) / 3600.0 AS hours_to_first_use
 FROM (SELECT rtrim(card_num) AS card_num, min(snapshot_dt) AS first_seen, arg_min_null(create_dt, snapshot_dt) AS create_dt

@@ -6,10 +6,10 @@ WITH fact AS (
   FROM txn_feed
   WHERE regexp_full_match(coalesce(transaction_date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
     AND try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-    AND regexp_full_match(coalesce(amount, ''), '[0-9]+(,[0-9]{1,2})?')
-    AND length(split_part(amount, ',', 1)) <= 16)
+    AND regexp_full_match(coalesce(amount, ''), '[0-9]+(,[0-9]{1,2})?'))
 SELECT card_num, trans_id, trans_date, prev_trans_date,
        CAST(floor(epoch(trans_date - prev_trans_date) / 86400) AS INTEGER) AS gap_days
-FROM (SELECT *, lag(trans_date) OVER (PARTITION BY card_num ORDER BY trans_date) AS prev_trans_date
-      FROM fact WHERE card_num IS NOT NULL)
+FROM fact JOIN (SELECT *, lag(trans_date) OVER (PARTITION BY card_num ORDER BY trans_date) AS prev_trans_date
+                FROM (SELECT DISTINCT card_num, trans_date FROM fact WHERE card_num IS NOT NULL))
+          USING (card_num, trans_date)
 WHERE trans_date >= prev_trans_date + INTERVAL 14 DAY

@@ -69,8 +69,10 @@ def fact_rows_for_all_runs(fact: DataFrame, run_days: DataFrame) -> DataFrame:
 
     A row loaded on ``batch_date`` matters to the reports of the runs from its
     load day to the day its time plus the look-back falls on; usually one run.
+    A row dated after the last run is copied up to that run only.
     """
-    reach = F.to_date(F.col("trans_date") + F.expr(PROBE_WITHIN))
+    last = run_days.agg(F.max("batch_date")).first()[0]
+    reach = F.least(F.to_date(F.col("trans_date") + F.expr(PROBE_WITHIN)), F.lit(last).cast("date"))
     runs = F.when(F.col("batch_date") <= reach, F.sequence("batch_date", reach)) \
         .otherwise(F.array().cast("array<date>"))
     rows = fact.withColumn("run", F.explode(runs))
@@ -108,16 +110,18 @@ def owner_timeline(feeds: Feeds, through: dt.date | None = None) -> DataFrame:
 
 # ---------------------------------------------------------------- enrichment + sequence
 
-def enriched_sequence(feeds: Feeds, rows: DataFrame, through: dt.date | None) -> DataFrame:
-    """Fact rows (with ``run``) plus terminal city, card neighbours and owner columns."""
+def enriched_sequence(feeds: Feeds, rows: DataFrame, through: dt.date | None,
+                      neighbours: bool = True) -> DataFrame:
+    """Fact rows (with ``run``) plus terminal city, owner columns and, if wanted, card neighbours."""
     return enrich_rows(rows, terminal_timeline(feeds.terminal_feed, through),
-                       owner_timeline(feeds, through))
+                       owner_timeline(feeds, through), neighbours)
 
 
-def enrich_rows(rows: DataFrame, terminals: DataFrame, owners: DataFrame) -> DataFrame:
-    """Join the terminal timeline, add card neighbours, join the owner timeline."""
+def enrich_rows(rows: DataFrame, terminals: DataFrame, owners: DataFrame,
+                neighbours: bool = True) -> DataFrame:
+    """Join the terminal timeline, add card neighbours if wanted, join the owner timeline."""
     with_city = asof.asof_join(rows, terminals, F.col("terminal"), "terminal_id")
-    seq = with_neighbours(
+    seq = with_city if not neighbours else with_neighbours(
         with_city, by=["run", "card_num"], order=sequence_order(),
         bucket=F.to_date("trans_date"),
         lead1=["trans_date", "terminal_city", "trans_id", "terminal"],
@@ -210,7 +214,7 @@ def report_columns(df: DataFrame, report_ts: dt.datetime | None) -> list[Column]
 def enrich_as_of(feeds: Feeds, day: dt.date) -> DataFrame:
     """Every fact row loaded by ``day`` with the versions in effect at its time."""
     rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day, lookback_only=False)
-    return enriched_sequence(feeds, rows, day).select(*ENRICH_COLUMNS)
+    return enriched_sequence(feeds, rows, day, neighbours=False).select(*ENRICH_COLUMNS)
 
 
 def card_sequence(feeds: Feeds, day: dt.date) -> DataFrame:
@@ -226,7 +230,7 @@ def card_sequence(feeds: Feeds, day: dt.date) -> DataFrame:
 
 def _rule_rows(feeds: Feeds, day: dt.date, rule: str) -> DataFrame:
     rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day, lookback_only=False)
-    seq = enriched_sequence(feeds, rows, day)
+    seq = enriched_sequence(feeds, rows, day, neighbours=rule in (CITY_HOP, AMOUNT_PROBING))
     return seq.where(F.coalesce(RULE_TESTS[rule](), F.lit(False)))
 
 

@@ -6,8 +6,7 @@ WITH fact AS (
   FROM txn_feed
   WHERE regexp_full_match(coalesce(transaction_date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
     AND try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-    AND regexp_full_match(coalesce(amount, ''), '[0-9]+(,[0-9]{1,2})?')
-    AND length(split_part(amount, ',', 1)) <= 16)
+    AND regexp_full_match(coalesce(amount, ''), '[0-9]+(,[0-9]{1,2})?'))
 SELECT CAST(rank AS INTEGER) AS rank, card_num, total_amt, n_tx FROM (
   SELECT card_num, total_amt, n_tx, row_number() OVER (ORDER BY total_amt DESC, card_num ASC) AS rank
   FROM (SELECT card_num, CAST(sum(amt) AS DECIMAL(28,2)) AS total_amt, count(*) AS n_tx

@@ -6,8 +6,7 @@ WITH fact AS (
   FROM txn_feed
   WHERE regexp_full_match(coalesce(transaction_date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
     AND try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-    AND regexp_full_match(coalesce(amount, ''), '[0-9]+(,[0-9]{1,2})?')
-    AND length(split_part(amount, ',', 1)) <= 16)
+    AND regexp_full_match(coalesce(amount, ''), '[0-9]+(,[0-9]{1,2})?'))
 SELECT day, CAST(rank AS INTEGER) AS rank, terminal, total_amt FROM (
   SELECT day, terminal, total_amt, row_number() OVER (PARTITION BY day ORDER BY total_amt DESC, terminal ASC) AS rank
   FROM (SELECT CAST(trans_date AS DATE) AS day, terminal, CAST(sum(amt) AS DECIMAL(28,2)) AS total_amt
