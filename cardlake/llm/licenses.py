@@ -39,6 +39,8 @@ CLASSES = ["none", "unknown", *NOTICES]
 SAMPLE_DOCS, SAMPLE_CHARS = 1500, 2000
 #: Ordinary held-out lines that may pass the threshold.
 FALSE_SHARE = 1e-3
+#: Log odds for no licence before any word is read, so that unseen words alone are no notice.
+PRIOR = 4.0
 #: Share of a notice's word pairs that confirms it.
 CONFIRMED = 0.8
 _SLOTS = 1 << 15
@@ -106,6 +108,7 @@ def fit(docs: DataFrame, text_col: str = "text", seed: int = 1) -> LicenceModel:
     held, ordinary = ordinary[::4], [x for i, x in enumerate(ordinary) if i % 4]
     lines, labels = _examples(ordinary, rng)
     model = LicenceModel(np.zeros((_SLOTS, len(CLASSES)), np.float32), np.zeros(len(CLASSES)), 0.5)
+    model.bias[0] = PRIOR
     joined = pa.array([x.replace("\n", " ") if x.split() else "-" for x in lines])
     examples = []
     for row, data, offsets in text_blocks(joined):
