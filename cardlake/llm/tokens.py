@@ -19,6 +19,8 @@ from cardlake.llm.words import SPACED, Words, text_blocks
 
 #: Words kept per Python worker; when there are more, it starts anew.
 KEPT_WORDS = 1_500_000
+#: New words given to the tokenizer at once; its results take far more memory than the ids kept of them.
+_LEARNED_AT_ONCE = 20_000
 
 _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 # Apostrophes (contractions), "<" (special tokens) and lead bytes outside the Latin letters U+00C0 to U+027F.
@@ -57,10 +59,14 @@ class Encoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        count = np.array([len(x) for x in found], dtype=np.int64)
+        counts, ids = [], [self.ids]
+        for first in range(0, len(texts), _LEARNED_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch(texts[first : first + _LEARNED_AT_ONCE], add_special_tokens=False)]
+            counts += map(len, found)
+            ids.append(np.array([i for x in found for i in x], dtype=np.uint32))
+        count = np.array(counts, dtype=np.int64)
         start = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], dtype=np.uint32)])
+        self.ids = np.concatenate(ids)
         at = np.searchsorted(self.words, hashes)
         self.words, self.start, self.count = (np.insert(old, at, new) for old, new in (
             (self.words, hashes), (self.start, start), (self.count, count)))
