@@ -170,13 +170,25 @@ def asof_intervals(folded: DataFrame, key: str, attr_names: list[str],
     version (unbounded below) and ``iv_to`` null while it has no successor.
     With ``per_run`` every interval also carries the range of runs ``[d_lo,
     d_hi)`` it holds for; otherwise only the state after ``through`` (or after
-    all runs) is returned. Versions are opened in start order, so the versions
-    known after a run are always a prefix of the list. With ``per_run`` a key also
-    gets one all-time span with null attributes for the runs before its first
-    version, so its spans cover every (time, run) point.
+    all runs) is returned. The versions known after a run are always the first
+    ones of the list. They are nearly always in start order too; only a change
+    stamped after the day on which its key vanished is followed by a version that
+    starts earlier. The spans of such a key are laid out anew for every run that
+    added a version. With ``per_run`` a key also gets one all-time span with null
+    attributes for the runs before its first version, so its spans cover every
+    (time, run) point.
     """
     vs = _upto(F.col("versions"), through)
 
+    def by_start(known: Column, d_lo: Column, d_hi: Column) -> Column:
+        """Spans of the ``known`` versions, for the runs from ``d_lo`` to before ``d_hi``."""
+        def lay_out(ordered):
+            return F.transform(ordered, lambda v, i: F.struct(
+                v["efrom"].alias("efrom"), v["flag"].alias("flag"), v["opened"].alias("opened"),
+                v["attrs"].alias("attrs"), F.when(i > 0, v["efrom"]).alias("iv_from"),
+                F.get(ordered, i + 1)["efrom"].alias("iv_to"), d_lo.alias("d_lo"), d_hi.alias("d_hi")))
+        return F.flatten(F.transform(F.array(F.array_sort(known)), lay_out))
+
     def spans(v, i):
         nxt = F.try_element_at(vs, i + 2)
         vfrom = F.when(i > 0, v["efrom"])
@@ -193,7 +205,9 @@ def asof_intervals(folded: DataFrame, key: str, attr_names: list[str],
         followed = span(nxt["efrom"], nxt["opened"], no_day)
         return F.when(nxt.isNull(), F.array(alone)).otherwise(F.array(alone, followed))
 
-    all_spans = F.flatten(F.transform(vs, spans))
+    each_run = F.flatten(F.transform(F.sequence(F.lit(1), F.size(vs)), lambda n: by_start(
+        F.slice(vs, F.lit(1), n), F.get(vs, n - 1)["opened"], F.get(vs, n)["opened"])))
+    all_spans = F.when(F.array_sort(vs) == vs, F.flatten(F.transform(vs, spans))).otherwise(each_run)
     if per_run:
         # before its first version is known, a key has one all-time span with null attributes
         first = F.try_element_at(vs, F.lit(1))

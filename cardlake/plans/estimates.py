@@ -127,7 +127,10 @@ def transaction_anomaly_scores(feeds: Feeds, day: dt.date | None = None) -> Data
                                         F.stddev_pop("_la").alias("_sd"))
     city = rows.groupBy("card_num", "terminal_city").agg(F.count(F.lit(1)).alias("_nc"))
     hour = rows.groupBy("card_num", "_hour").agg(F.count(F.lit(1)).alias("_nh"))
-    j = (rows.join(card, "card_num").join(city, ["card_num", "terminal_city"], "left")
+    # a terminal without a known city is a place of its own
+    city = city.select(F.col("card_num").alias("_card"), F.col("terminal_city").alias("_city"), "_nc")
+    j = (rows.join(card, "card_num")
+         .join(city, (F.col("card_num") == F.col("_card")) & F.col("terminal_city").eqNullSafe(F.col("_city")), "left")
          .join(hour, ["card_num", "_hour"], "left"))
     z = F.abs(F.col("_la") - F.col("_mu")) / F.greatest(F.col("_sd"), F.lit(0.1))
     city_share = F.coalesce(F.col("_nc"), F.lit(0)) / F.col("_n")

@@ -44,7 +44,7 @@ def parse_ts(s):
 def parse_amt(s):
     if s is None or not re.fullmatch(r"[0-9]+(,[0-9]{1,2})?", s):
         return None
-    if len(s.split(",")[0]) > 16:
+    if int(s.split(",")[0]) >= 10**16:  # more than the amount's type holds
         return None
     return Decimal(s.replace(",", ".")).quantize(Decimal("0.01"))
 

@@ -98,3 +98,16 @@ def test_components_equal_union_find(feeds_odd):
     got = {r["client_id"]: (r["component_id"], r["component_size"])
            for r in S.identity_link_components(feeds_odd.client_snap).collect()}
     assert got == expected
+
+
+def test_unlisted_terminal_is_a_familiar_place_to_a_card_that_always_uses_it(spark):
+    """All rows are made up for the test."""
+    from tests.test_rule_edges import build_feeds
+
+    rows = {r["trans_id"]: r for r in S.transaction_anomaly_scores(build_feeds(spark)).collect()}
+    by_card = defaultdict(list)
+    for r in rows.values():
+        by_card[r["card_num"]].append(r)
+    # card C4 was used in Alpha, at an unlisted terminal, and in Beta
+    assert sorted((r["terminal_city"] or "", round(r["city_share"], 3)) for r in by_card["C4"]) == \
+        [("", 0.333), ("Alpha", 0.333), ("Beta", 0.333)]

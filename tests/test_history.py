@@ -105,3 +105,29 @@ def test_client_as_of_takes_latest_start_at_or_before(spark, folder):
             pick = before[-1] if before else versions[0]
             want[tuple(pick[c] for c in cols)] += 1
         assert bag(H.client_as_of(feeds.client_snap, at), cols) == want
+
+
+def test_lookup_when_a_change_is_stamped_after_its_client_vanished(spark):
+    """The version of March 4 is stored before the tombstone of March 3; all rows are made up for the test."""
+    from cardlake.operators.scd2 import in_effect, run_in_range
+    from cardlake.sources.tables import FEED_SCHEMAS
+    from pyspark.sql import functions as F
+
+    def row(client, phone, changed, day):
+        return (client, "Last", "First", None, None, "P" + client, None, phone, dt.datetime(2025, 2, 1), changed, dt.date(2025, 3, day))
+
+    ahead = dt.datetime(2025, 3, 4, 12)
+    snap = spark.createDataFrame(
+        [row("1", "old", None, 1), row("1", "new", ahead, 2)] + [row("2", "other", None, d) for d in (1, 2, 3, 4)],
+        FEED_SCHEMAS["client_snap"])
+    february, third, fifth = dt.datetime(2025, 2, 15), dt.datetime(2025, 3, 3, 12), dt.datetime(2025, 3, 5)
+    for at, phone, deleted in ((february, "old", 0), (third, "new", 1), (fifth, "new", 0)):
+        found = H.client_as_of(snap, at).where("client_id = '1'").collect()
+        assert [(r["phone"], r["deleted_flg"]) for r in found] == [(phone, deleted)]
+
+    spans = H.intervals(snap, H.CLIENT, per_run=True).where("client_id = '1'").persist()
+    for run, at, want in ((1, third, ("old", 0)), (2, third, ("old", 0)), (2, fifth, ("new", 0)),
+                          (3, third, ("new", 1)), (3, fifth, ("new", 0)), (4, february, ("old", 0))):
+        found = spans.where(in_effect(F.lit(at).cast("timestamp_ntz"), F.col("iv_from"), F.col("iv_to"))
+                            & run_in_range(F.lit(dt.date(2025, 3, run)), F.col("d_lo"), F.col("d_hi"))).collect()
+        assert [(r["phone"], r["deleted_flg"]) for r in found] == [want], (run, at)
