@@ -34,6 +34,8 @@ from cardlake.llm.words import LETTERED, Words, text_blocks
 GAP = 128
 #: Benchmark text sent to the tasks at once.
 BLOCK_BYTES = 16 << 20
+#: Document text in one row of the index; a longer text has a row of its own.
+ROW_BYTES = 2 << 20
 #: Possible places looked at in one go.
 _PLACES = 1 << 21
 
@@ -57,7 +59,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, data, offsets in text_blocks(batch.column("text")):
+        for row, data, offsets in text_blocks(batch.column("text"), ROW_BYTES):
             words = Words(data, offsets, LETTERED)
             counts = words.counts()
             shift = GAP * np.arange(len(counts))
@@ -125,17 +127,19 @@ def search(index: DataFrame, benchmark: DataFrame, window: int = 10, slop: int =
         raise ValueError(f"window and slop may add up to {GAP}")
     found = index.selectExpr("*", *(f"cast(array() as {t}) as {c}" for c, t in (
         x.split(" ", 1) for x in _FOUND.split(", "))))
+    last = None
     for items in _item_blocks(benchmark, id_col, text_col, block_bytes):
         passages = _passages(items, window)
         if passages:
-            sent = index.sparkSession.sparkContext.broadcast(passages)
-            found = found.mapInArrow(partial(_search, sent, slop), found.schema)
+            if last:
+                found = found.mapInArrow(last, found.schema)
+            last = partial(_search, index.sparkSession.sparkContext.broadcast(passages), slop)
     schema = T.StructType([T.StructField("id", index.schema["ids"].dataType.elementType)])
     for field in T.StructType.fromDDL(
             "n_words bigint, n_hit bigint, matches array<struct<item_id: string, start: int, stop: int>>"):
         schema.add(field)
-    return found.select("ids", "first", "words", *(c.split()[0] for c in _FOUND.split(", "))) \
-        .mapInArrow(_by_document, schema)
+    # The last block is searched where its matches are summed up, so one Python process does both.
+    return found.mapInArrow(lambda batches: _by_document(last(batches) if last else batches), schema)
 
 
 def _search(sent, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -120,12 +120,13 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def _links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the smallest index that links lead to, itself included."""
     size = np.array([len(s) for s in sets])
-    shared = _overlaps(sets).astype(np.int64)
-    linked = (100 + percent) * shared >= percent * (size[:, None] + size[None, :])
+    linked = np.empty((len(sets), len(sets)), dtype=bool)
+    for row, shared in enumerate(_overlaps(sets)):
+        linked[row] = (100 + percent) * shared.astype(np.int64) >= percent * (size[row] + size)
     np.fill_diagonal(linked, True)
-    label = np.arange(len(sets))
+    label = np.arange(len(sets), dtype=np.int32)
     while True:
-        new = np.where(linked, label[None, :], len(sets)).min(axis=1)
+        new = np.where(linked, label[None, :], np.int32(len(sets))).min(axis=1)
         new = np.minimum(new, new[new])
         if (new == label).all():
             return label
