@@ -2,6 +2,7 @@
 
 import random
 
+from cardlake.operators import components
 from cardlake.operators.components import connected_components
 
 
@@ -37,3 +38,19 @@ def test_random_graph_with_hub_loops_and_repeats(spark):
     edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(150)]
     edges += [(399, n) for n in range(300, 360)] + edges[:20] + [(7, 7)]
     assert run(spark, nodes, edges) == brute_force(nodes, edges)
+
+
+def test_links_that_no_single_task_can_join(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 5)
+    rng = random.Random(3)
+    nodes = list(range(200))
+    edges = [(rng.randrange(120), rng.randrange(120)) for _ in range(70)] + list(zip(range(120, 199), range(121, 200)))
+    assert run(spark, nodes, edges) == brute_force(nodes, edges)
+
+
+def test_text_ids_null_ends_and_no_links(spark):
+    nodes = spark.createDataFrame([("b",), ("é",), ("a",), ("z",), ("Z",)], "id string")
+    edges = spark.createDataFrame([("b", "é"), ("z", None), ("é", "z")], "src string, dst string")
+    found = {r["id"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert found == {"a": "a", "b": "b", "é": "b", "z": "b", "Z": "Z"}
+    assert connected_components(nodes, edges.where("src = 'none'")).where("id = component").count() == 5
