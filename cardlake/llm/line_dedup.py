@@ -10,6 +10,10 @@ shuffled for counting; each text moves once, to meet its positions.
 Rows are told apart by their id and text together: repeated rows count as
 separate documents and lose the same lines; null ids work like any other. A
 null or empty text is one empty line. Empty keys are never dropped.
+
+With ``keep_one`` nothing is lost from the whole: documents with the same text
+count as one, and a frequent line stays in one of the texts that hold it. A group
+of copies so keeps a whole text, however many there are.
 """
 
 from __future__ import annotations
@@ -25,10 +29,10 @@ _BLANKS = b" \t\n\x0b\x0c\r"
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Add ``_key``, 128 bits that stand for the row's id and text."""
+    """Add ``_key``, 128 bits that stand for the row's id and text; ``b`` stands for the text alone."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     return docs.withColumn("_key", F.struct(F.xxhash64(F.col(id_col), text).alias("a"),
-                                            F.xxhash64(text, F.lit(1), F.col(id_col)).alias("b")))
+                                            F.xxhash64(text, F.lit(1)).alias("b")))
 
 
 def line_keys(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -69,13 +73,24 @@ def frequent_lines(lines: DataFrame, min_docs: int) -> DataFrame:
             .where(F.col("n") >= min_docs).select("hash"))
 
 
-def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def frequent_in_texts(lines: DataFrame, min_texts: int) -> DataFrame:
+    """Hashes of line keys found in at least ``min_texts`` different texts, with the text that ``keeps`` the line."""
+    texts = lines.where("first").select("hash", F.col("_key.b").alias("text")).distinct()
+    return (texts.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("text").alias("keeps"))
+            .where(F.col("n") >= min_texts).select("hash", "keeps"))
+
+
+def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id", text_col: str = "text",
+                        keep_one: bool = False) -> DataFrame:
     """``docs`` with the text of its kept lines, plus ``n_lines`` before and ``n_dropped``."""
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     keyed = _keyed(docs.select(*names), id_col, text_col)
     lines = line_keys(keyed, text_col)
-    dropped = (lines.join(frequent_lines(lines, min_docs), "hash", "left_semi")
-               .groupBy("_key").agg(F.collect_set("line").alias("_dropped")))
+    if keep_one:
+        found = lines.join(frequent_in_texts(lines, min_docs), "hash").where(F.col("_key.b") != F.col("keeps"))
+    else:
+        found = lines.join(frequent_lines(lines, min_docs), "hash", "left_semi")
+    dropped = found.groupBy("_key").agg(F.collect_set("line").alias("_dropped"))
     matched = keyed.join(dropped, "_key", "left").drop("_key") \
         .withColumn(text_col, F.coalesce(F.col(text_col).cast("string"), F.lit("")))
     schema = matched.drop("_dropped").withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema

@@ -33,8 +33,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take lines that ten or more documents share out of all texts; documents left without text go."""
-    kept = line_dedup.drop_frequent_lines(docs, min_docs=10).where(F.trim("text") != "")
+    """Take lines that ten or more different texts share out of all but one; documents left without text go.
+
+    Groups of copies, which share all their lines, so keep a whole text for the next stage.
+    """
+    kept = line_dedup.drop_frequent_lines(docs, min_docs=10, keep_one=True).where(F.trim("text") != "")
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

@@ -1,0 +1,19 @@
+"""Stages of the corpus pipeline on small documents, made up for the test."""
+
+import corpus_pipeline
+
+
+def documents(spark, texts, lang="xa"):
+    return spark.createDataFrame([(i, t, lang, "s", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+
+
+def test_large_groups_of_copies_keep_one_whole_text(spark):
+    copied = "first copied line\nsecond copied line\nthird copied line"
+    near = [f"near one\nnear two\nnear three\nending {k}" for k in range(12)]
+    menu = [f"Menu\nstory {k}" for k in range(30)]
+    docs = documents(spark, [copied] * 25 + near + menu + ["first copied line\nanother text"])
+    kept = [r["text"] for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()]
+    assert kept.count(copied) == 25 and "first copied line\nanother text" in kept
+    assert len(set(near) & set(kept)) == 1
+    assert sum("Menu" in t for t in kept) == 1 and sum("story" in t for t in kept) == 30
