@@ -17,6 +17,8 @@ from cardlake.session import scratch_dir
 
 #: Share of its words that a document's language must have.
 LEAST_LANGUAGE_SCORE = 0.4
+#: Texts of ten or more words, as the benchmark search counts them.
+_TEN_WORDS = r"^[^0-9A-Za-z\x{80}-\x{10FFFF}]*+(?:[0-9A-Za-z\x{80}-\x{10FFFF}]++[^0-9A-Za-z\x{80}-\x{10FFFF}]++){9}[0-9A-Za-z\x{80}-\x{10FFFF}]"
 
 
 def _row_key() -> Column:
@@ -51,9 +53,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that quote ten or more consecutive words of a benchmark item."""
+    """Drop documents that quote ten or more consecutive words of a benchmark item.
+
+    Shorter items are not searched: a few common words are no sign of a leak.
+    """
     keyed = docs.withColumn("_key", _row_key())
-    found = decontaminate.search(decontaminate.build_index(keyed, id_col="_key"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.col("text").rlike(_TEN_WORDS))
+    found = decontaminate.search(decontaminate.build_index(keyed, id_col="_key"), items)
     return keyed.join(found.where("n_hit > 0").select(F.col("id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
 
 

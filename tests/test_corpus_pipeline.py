@@ -17,3 +17,12 @@ def test_large_groups_of_copies_keep_one_whole_text(spark):
     assert kept.count(copied) == 25 and "first copied line\nanother text" in kept
     assert len(set(near) & set(kept)) == 1
     assert sum("Menu" in t for t in kept) == 1 and sum("story" in t for t in kept) == 30
+
+
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    long_item = "one two three four five six seven eight nine tén"
+    items = [("a", "yes"), ("b", "the sea"), ("c", long_item), ("d", None), ("e", "1, 2, 3, 4, 5, 6, 7, 8, 9.")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = ["yes " * 12, "ships on the sea", "1 2 3 4 5 6 7 8 9", "one two three four five six seven eight nine"]
+    docs = documents(spark, [*clean, f"They ask: {long_item}?"])
+    assert sorted(r["text"] for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()) == sorted(clean)
