@@ -27,10 +27,17 @@ def _row_key() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, or of no one language."""
+    """Drop documents without letters, or of no one language.
+
+    If no document is labelled with a language, only those without letters go.
+    """
     model = language.fit(language.training_sample(docs))
     found = language.identify(docs.withColumn("_key", _row_key()), model, id_col="_key")
-    rejected = found.where((F.col("language") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE)).select("_key").distinct()
+    # Documents without letters have the score 0.
+    unknown = F.col("score") < LEAST_LANGUAGE_SCORE
+    if model.languages != ["und"]:
+        unknown |= F.col("language") == "und"
+    rejected = found.where(unknown).select("_key").distinct()
     return docs.withColumn("_key", _row_key()).join(rejected, "_key", "left_anti").select(*docs.columns)
 
 

@@ -26,3 +26,10 @@ def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
     clean = ["yes " * 12, "ships on the sea", "1 2 3 4 5 6 7 8 9", "one two three four five six seven eight nine"]
     docs = documents(spark, [*clean, f"They ask: {long_item}?"])
     assert sorted(r["text"] for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()) == sorted(clean)
+
+
+def test_unlabelled_documents_are_kept_if_they_have_letters(spark):
+    texts = ["some words", "слова", "12 34 !!", ""]
+    for lang in (None, "und"):
+        kept = corpus_pipeline.keep_known_languages(spark, documents(spark, texts, lang), "")
+        assert sorted(r["text"] for r in kept.collect()) == ["some words", "слова"]
