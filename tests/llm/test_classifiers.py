@@ -76,3 +76,21 @@ def test_licence_notices(spark):
                          (3, "Licensed under the Thaor License, version 3"), *ODD[:3]])
     found = {r["doc_id"]: [(n["line"], n["family"]) for n in r["notices"]] for r in licenses.scan(rows, model).collect()}
     assert found == {1: [(6, "MIT")], 2: [], 3: [(0, "unknown")], 900: [], 901: [], 902: []}
+
+
+def test_licence_families_across_lines_and_by_version(spark):
+    rng = random.Random(5)
+    docs = [(i, "\n".join(text(rng, "xa", 12) for _ in range(6))) for i in range(100)]
+    model = licenses.fit(frame(spark, docs))
+    notices = {
+        "MPL-2.0": "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed",
+        "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "GPL-3.0": "This work is licensed under the GNU General\nPublic License, version 3.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    }
+    others = ["This work is licensed under the GNU General Public License, version 2", "Licensed under CC BY-SA 4.0",
+              "This work is licensed under the GNU Lesser General Public License, version 3"]
+    wanted = [*notices, *["unknown"] * len(others)]
+    rows = [(i, f"{docs[i][1]}\n{x}\n{docs[i + 20][1]}") for i, x in enumerate([*notices.values(), *others])]
+    found = {r["doc_id"]: [(n["line"], n["family"]) for n in r["notices"]] for r in licenses.scan(frame(spark, rows), model).collect()}
+    assert found == {i: [(6, family)] for i, family in enumerate(wanted)}
