@@ -53,11 +53,13 @@ class Transducer:
 
 #: An insult pays its weight; further ones in the clause pay a little more.
 INSULTS = Transducer({(0, INSULT): (1, 1.0), (1, INSULT): (1, 1.2), (1, END): (0, 1.0)})
-#: A threat pays only against a target named before it.
-THREATENING = Transducer({(0, TARGET): (1, 1.0), (0, THREAT): (0, 0.0), (1, END): (0, 1.0)})
-TARGETED = Transducer({(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.5), (1, THREAT): (1, 1.5), (1, END): (0, 1.0)})
-NEGATED = Transducer({(0, NEGATION): (1, 1.0), (1, NEGATION): (0, 1.0), (1, INSULT): (1, 0.4), (1, THREAT): (1, 0.2), (1, END): (0, 1.0)})
-REPORTED = Transducer({(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.5), (1, THREAT): (1, 0.5), (1, END): (0, 1.0)})
+#: A threat pays only against a target in its clause: at once if the target stands before it, else where the target follows.
+THREATENING = Transducer({(0, TARGET): (1, 0.0), (1, TARGET): (1, 0.0), (0, THREAT): (2, 0.0), (2, THREAT): (2, 0.0), (2, TARGET): (1, 1.0),
+                          (1, END): (0, 1.0), (2, END): (0, 1.0)})
+#: A target pays only for a threat before it, so its factors below are those of the threat.
+TARGETED = Transducer({(0, TARGET): (1, 1.5), (1, INSULT): (1, 1.5), (1, THREAT): (1, 1.5), (1, END): (0, 1.0)})
+NEGATED = Transducer({(0, NEGATION): (1, 1.0), (1, NEGATION): (0, 1.0), (1, INSULT): (1, 0.4), (1, THREAT): (1, 0.2), (1, TARGET): (1, 0.2), (1, END): (0, 1.0)})
+REPORTED = Transducer({(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.5), (1, THREAT): (1, 0.5), (1, TARGET): (1, 0.5), (1, END): (0, 1.0)})
 
 
 def compose(*machines: Transducer) -> Transducer:
@@ -157,7 +159,7 @@ def _symbols(words: Words, model: ToxicityModel, scene: list[tuple[int, np.ndarr
             at = np.minimum(np.searchsorted(model.terms, terms), len(model.terms) - 1)
             weight = np.maximum(weight, np.where(model.terms[at] == terms, model.weights[at], 0))
     symbol[weight > 0] = INSULT
-    weight[symbol == THREAT] = 4.0
+    weight[(symbol == THREAT) | (symbol == TARGET)] = 4.0
     return symbol, weight
 
 

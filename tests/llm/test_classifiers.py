@@ -5,6 +5,7 @@ All texts are made up for the test.
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cardlake.llm import language, licenses, quality, toxicity
@@ -55,6 +56,15 @@ def test_insults_count_less_when_denied(spark):
     assert odd.where("score between 0 and 1").count() == len(ODD)
 
 
+def test_threats_pay_before_and_after_their_target(spark):
+    model = toxicity.ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
+    texts = ["they hurt", "I will kill you", "I will not kill you", "he said I will kill you", "kill time. you", "you and them"]
+    rows = toxicity.score(frame(spark, list(enumerate(texts))), model).collect()
+    before, after, denied, told, apart, none = (r["paid"] for r in sorted(rows, key=lambda r: r["doc_id"]))
+    assert before == after > denied > 0 == apart == none
+    assert told > 0
+
+
 def test_quality_finds_the_junk_passage(spark):
     rng = random.Random(3)
     rows = []
