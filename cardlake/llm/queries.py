@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import decontaminate, fingerprints, html_text, jaccard_join, language, licenses, line_dedup, packing, quality, toxicity
+from cardlake.llm import decontaminate, fingerprints, html_text, jaccard_join, language, licenses, line_dedup, packing, quality, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +110,9 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan(docs, licenses.fit(docs)).select(
         "doc_id", F.size("notices").cast("long").alias("n_notices"),
         F.array_join(F.array_sort(F.array_distinct("notices.family")), ",").alias("families"), "notices")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
