@@ -1,9 +1,9 @@
 """Jobs over a folder of corpus tables, one function of ``(spark, folder)`` each.
 
 ``documents`` holds doc_id, text, lang, source and n_chars, ``labels`` quality
-and toxicity marks of some documents, ``pages`` raw web pages and ``benchmark``
-test items. The operators keep their own general results; these functions give
-one row per document or page with short digests of them.
+and toxicity marks of some documents, ``pages`` raw web pages, ``benchmark``
+test items and ``embeddings`` labelled vectors. The operators keep their own general results; these functions give
+one row per document, page or vector with short digests of them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import decontaminate, fingerprints, html_text, jaccard_join, language, licenses, line_dedup, packing, quality, token_counts, toxicity
+from cardlake.llm import (
+    decontaminate, fingerprints, hard_negatives, html_text, jaccard_join, language, licenses, line_dedup, packing, quality,
+    token_counts, toxicity, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -116,3 +118,14 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
     counted = token_counts.count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading components of every embedding, whitened."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=4).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh has its label moved on, as a share of wrong labels."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(_table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
