@@ -118,7 +118,7 @@ def _frequent(docs: DataFrame, special: regex.Pattern | None, sample_docs: int)
             yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top]), pa.array([n for _, n in top], pa.int64())], names=["word", "n"])
 
     found = docs.select("_text").sample(share, seed=1).mapInArrow(run, "word string, n long")
-    top = found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+    top = found.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
     return [r["word"] for r in top.collect()]
 
 
