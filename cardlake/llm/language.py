@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlake.llm.samples import sample_per_label
 from cardlake.llm.words import LETTERED, Words, text_blocks
 
 #: Labelled documents in the training sample, and characters taken from each, at a place drawn by its hash.
@@ -77,13 +78,12 @@ def _marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
 
 
 def training_sample(docs: DataFrame, label_col: str = "lang", text_col: str = "text", limit: int = SAMPLE_DOCS) -> list[tuple[str, str]]:
-    """Up to ``limit`` labelled excerpts, chosen by the hash of the text."""
+    """About ``limit`` labelled excerpts, as many of each language where there are enough, from hashed places in the texts."""
     text = F.col(text_col).cast("string")
-    order = F.xxhash64(text)
-    start = F.pmod(order, F.greatest(F.char_length(text) - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    rows = docs.where(F.col(label_col).isNotNull() & (text != "")).select(
-        F.col(label_col).cast("string").alias("label"), F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"), order.alias("order"))
-    return [(r["label"], r["text"]) for r in rows.orderBy("order", "label").limit(limit).collect()]
+    start = F.pmod(F.xxhash64(text), F.greatest(F.char_length(text) - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
+    known = docs.where(F.col(label_col).isNotNull() & (text != "")).select(F.col(label_col).cast("string").alias("label"), text.alias("text"))
+    rows = sample_per_label(known, "label", limit).select("label", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
+    return sorted((r["label"], r["text"]) for r in rows.collect())
 
 
 def fit(sample: list[tuple[str, str]], rounds: int = 4, seed: int = 1) -> LanguageModel:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlake.llm.samples import sample_rows
 from cardlake.llm.words import LETTERED, Words, text_blocks, window_hashes
 
 #: Short notices as the licences themselves or their users state them.
@@ -138,11 +139,10 @@ def _examples(ordinary: list[str], rng: np.random.Generator) -> tuple[list[str],
 
 
 def fit(docs: DataFrame, text_col: str = "text", seed: int = 1) -> LicenceModel:
-    """Train on the notices and on lines of a bounded sample of ``docs``, chosen by hash."""
+    """Train on the notices and on lines of a bounded random sample of ``docs``."""
     text = F.col(text_col).cast("string")
-    start = F.pmod(F.xxhash64(text), F.greatest(F.char_length(text) - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    rows = docs.where(text != "").select(F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("t"), F.xxhash64(text).alias("h")) \
-        .orderBy("h").limit(SAMPLE_DOCS).collect()
+    start = F.pmod(F.xxhash64("t"), F.greatest(F.char_length("t") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
+    rows = sample_rows(docs.where(text != "").select(text.alias("t")), SAMPLE_DOCS).select(F.substring("t", start, F.lit(SAMPLE_CHARS)).alias("t")).collect()
     lines = [line for r in rows for line in r["t"].split("\n") if line.strip()]
     ordinary = [x for x in dict.fromkeys(lines) if not any(_holds(x, n) >= 0.5 for ns in NOTICES.values() for n in ns)]
     rng = np.random.default_rng(seed)

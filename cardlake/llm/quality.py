@@ -7,7 +7,7 @@ Only documents are labelled: the attention learns by itself which passages
 decide. Passages are encoded in the tasks; only the encodings of a bounded
 sample of labelled documents reach the driver for training.
 
-A null or empty text is one passage without words.
+A null or empty text is one passage without words. Repeated rows are each scored and may each be learned from.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlake.llm.samples import sample_per_label
 from cardlake.llm.words import SPACED, Words, text_blocks
 
 #: Words of a passage.
@@ -114,7 +115,7 @@ def fit_bags(bags: list[np.ndarray], labels: np.ndarray, rounds: int = 60, seed:
 
 
 def fit(docs: DataFrame, label_col: str = "quality", text_col: str = "text", limit: int = SAMPLE_DOCS) -> QualityModel:
-    """Learn from up to ``limit`` labelled documents (label 1: good), chosen by the hash of their text."""
+    """Learn from about ``limit`` labelled documents (label 1: good), half of them of each label where there are enough."""
     known = docs.where(F.col(label_col).isNotNull()).select(
         F.col(label_col).cast("double").alias("label"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
@@ -129,8 +130,7 @@ def fit(docs: DataFrame, label_col: str = "quality", text_col: str = "text", lim
                 yield pa.RecordBatch.from_arrays([batch.column("label").slice(row, len(bags)), pa.array(bags, pa.list_(pa.float32()))],
                                                  names=["label", "bag"])
 
-    parts = [known.where(F.col("label") == k).orderBy(F.xxhash64("text")).limit(limit // 2) for k in (0, 1)]
-    rows = parts[0].unionByName(parts[1]).mapInArrow(encode, "label double, bag array<float>").collect()
+    rows = sample_per_label(known, "label", limit).mapInArrow(encode, "label double, bag array<float>").collect()
     return fit_bags([np.array(r["bag"]).reshape(-1, FEATURES) for r in rows], np.array([r["label"] for r in rows]))
 
 

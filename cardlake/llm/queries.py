@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm import (
     decontaminate, fingerprints, hard_negatives, html_text, jaccard_join, language, licenses, line_dedup, packing, quality,
-    token_counts, toxicity, whitening)
+    samples, token_counts, toxicity, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,22 +81,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (_remainder(3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), "score")
 
 
-def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """Documents with the mark ``label``, where they have one."""
-    labels = _table(spark, folder, "labels").where(F.col(label).isNotNull()).select("doc_id", label)
-    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+#: Labelled documents to learn from, at most about so many; their ids and labels are sent to all tasks.
+LABELLED_DOCS = 40_000
+
+
+def _labelled(spark: SparkSession, folder: str, label: str, learned: Column) -> DataFrame:
+    """A bounded sample of the documents with the mark ``label`` that may be ``learned``; no text is shuffled."""
+    known = _table(spark, folder, "labels").where(F.col(label).isNotNull() & learned).select("doc_id", label)
+    return _table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(samples.sample_rows(known, LABELLED_DOCS)), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
-    model = toxicity.fit(_labelled(spark, folder, "toxic").where(_remainder(4) != 2))
+    model = toxicity.fit(_labelled(spark, folder, "toxic", _remainder(4) != 2))
     return toxicity.score(_table(spark, folder, "documents"), model).select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
-    model = quality.fit(_labelled(spark, folder, "quality").where(_remainder(5) != 0))
+    model = quality.fit(_labelled(spark, folder, "quality", _remainder(5) != 0))
     return quality.score(_table(spark, folder, "documents"), model).select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
