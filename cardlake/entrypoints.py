@@ -383,7 +383,7 @@ def batch_replay_idempotent(spark: SparkSession, root: str, day: dt.date | None
 
 
 def load_restart_after_stop(spark: SparkSession, root: str, day: dt.date | None = None,
-                            stop_after: str = "histories") -> DataFrame:
+                            stop_after: str = "client_history") -> DataFrame:
     """Load through ``day`` with the run of ``day`` stopped after one write and restarted."""
     f = load_feeds(spark, root)
     day = _day(f, day)

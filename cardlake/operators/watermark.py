@@ -10,10 +10,23 @@ a window over the tiny per-day table, broadcast back to the rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def changed_after(watermark: dt.datetime | None, update: str = "update_dt", create: str = "create_dt") -> Column:
+    """Rows stamped later than ``watermark``, or stamped at all if there is none.
+
+    Written without a function around the stamps, so that a Parquet scan or a database filters by it.
+    """
+    if watermark is None:
+        return F.col(update).isNotNull() | F.col(create).isNotNull()
+    mark = F.lit(watermark).cast("timestamp_ntz")
+    return (F.col(update) > mark) | (F.col(update).isNull() & (F.col(create) > mark))
+
+
 def daily_marks(df: DataFrame, day_col: str, value: Column) -> DataFrame:
     """One row per day: ``watermark`` before the day and ``mark_after`` the day.
 
