@@ -8,6 +8,7 @@ the batch day, so repeated runs give identical output.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from cardlake.plans import history as H
 from cardlake.plans import ingest as I
 from cardlake.plans import monitoring as M
 from cardlake.plans import nightly as N
+from cardlake.plans import rules as R
 from cardlake.session import scratch_dir
 from cardlake.sources.tables import Feeds, load_feeds
 
@@ -215,6 +217,21 @@ def fraud_report_all_batches(spark: SparkSession, root: str,
     return FR.fraud_report_all_batches(f, _stamp(last_batch_day(f), report_ts))
 
 
+def fraud_report_own_rules(spark: SparkSession, root: str, rules: Sequence[R.Rule] | None = None,
+                           report_ts: dt.datetime | None = None) -> DataFrame:
+    """The report of every batch day under the bank's own ordered rules.
+
+    By default: use of deleted cards, the four standard rules, then a success after three rejects.
+    """
+    f = load_feeds(spark, root)
+    rules = [R.deleted_card(), *R.standard_rules(), R.repeated_rejects(3)] if rules is None else rules
+    return FR.fraud_report_all_batches(f, _stamp(last_batch_day(f), report_ts), rules)
+
+
+def rule_threshold_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return FR.rule_threshold_backtest(load_feeds(spark, root))
+
+
 def rule_overlap_counts(spark: SparkSession, root: str) -> DataFrame:
     return FR.rule_overlap_counts(load_feeds(spark, root))
 

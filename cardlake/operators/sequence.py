@@ -3,29 +3,42 @@
 ``lead``/``lag`` over ``Window.partitionBy(card)`` sends every row of a card
 to one task; a single busy card can carry a large share of all rows. We split
 each group's sequence into buckets (for example its days), compute the
-neighbours inside every bucket, and repair only the rows at bucket edges: the
-first two and the last two rows of each bucket. Only a bucket's last row needs
-a later bucket (its next row), and only its first two rows need earlier ones
-(the previous row, or the row two back, which is at most the second-to-last
-row of an earlier bucket). Those edge rows, ordered by bucket and position,
-hold every such neighbour, so a second window over them repairs the values. A hot group contributes
-at most four edge rows per bucket to that second window.
+neighbours inside every bucket, and repair only the rows at bucket edges. For
+neighbours up to ``n`` rows away, the edges are the first ``n`` and the last ``n`` rows
+of each bucket: in their own order they follow each other as in the whole sequence wherever a
+neighbour lies in another bucket, also across short buckets, all of whose rows are edges. A hot
+group contributes at most ``2n`` edge rows per bucket to the second window.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def neighbour_name(side: str, n: int, column: str) -> str:
+    """``next_x`` and ``prev_x`` for the adjacent rows, ``next2_x``, ``prev3_x`` and so on further away."""
+    return f"{side}{n if n > 1 else ''}_{column}"
+
+
 def with_neighbours(df: DataFrame, by: list[str], order: list[Column], bucket: Column,
-                    lead1: list[str], lag1: list[str], lag2: list[str]) -> DataFrame:
-    """Add ``next_<c>`` (c in lead1), ``prev_<c>`` (lag1) and ``prev2_<c>`` (lag2).
+                    ahead: Mapping[int, Sequence[str]] | None = None,
+                    back: Mapping[int, Sequence[str]] | None = None) -> DataFrame:
+    """Add columns of the rows ``n`` places after (``ahead[n]``) and before (``back[n]``) each row.
 
     ``bucket`` must not decrease along ``order`` within a group (a day or hour
-    of the ordering time). Rows with a null in any ``by`` column form no group
-    and get null neighbours.
+    of the ordering time). Rows that ``order`` leaves tied are put in the order of a hash over
+    all their columns, so every task sees the same sequence. Rows with a null in any
+    ``by`` column form no group and get null neighbours.
     """
+    wanted = [("next", n, c) for n, columns in (ahead or {}).items() for c in columns]
+    wanted += [("prev", n, c) for n, columns in (back or {}).items() for c in columns]
+    if not wanted:
+        return df
+    reach = max(n for _, n, _ in wanted)
+    names = [neighbour_name(*w) for w in wanted]
     keyed = F.lit(True)
     for c in by:
         keyed = keyed & F.col(c).isNotNull()
@@ -33,40 +46,25 @@ def with_neighbours(df: DataFrame, by: list[str], order: list[Column], bucket: C
     grouped = rows.where(keyed)
     loose = rows.where(~keyed)
 
-    def neighbour_cols(w: Window) -> dict[str, Column]:
-        cols = {f"next_{c}": F.lead(c).over(w) for c in lead1}
-        cols.update({f"prev_{c}": F.lag(c).over(w) for c in lag1})
-        cols.update({f"prev2_{c}": F.lag(c, 2).over(w) for c in lag2})
-        return cols
+    def neighbours(w: Window) -> list[Column]:
+        return [(F.lead if side == "next" else F.lag)(c, n).over(w) for side, n, c in wanted]
 
-    in_bucket = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    in_bucket = Window.partitionBy(*by, "_bucket").orderBy(*order, F.xxhash64(*df.columns))
     whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = grouped.select(
         "*",
         F.row_number().over(in_bucket).alias("_rn"),
         F.count(F.lit(1)).over(whole_bucket).alias("_n"),
-        *[c.alias(name) for name, c in neighbour_cols(in_bucket).items()],
+        *[c.alias(name) for name, c in zip(names, neighbours(in_bucket))],
     )
-    is_edge = (F.col("_rn") <= 2) | (F.col("_rn") >= F.col("_n") - 1)
+    is_edge = (F.col("_rn") <= reach) | (F.col("_rn") > F.col("_n") - reach)
     inner = ranked.where(~is_edge)
-    new_names = list(neighbour_cols(in_bucket).keys())
-    edges = ranked.where(is_edge)
     across = Window.partitionBy(*by).orderBy("_bucket", "_rn")
-    edges = edges.select("*", *[c.alias("_x_" + name) for name, c in neighbour_cols(across).items()])
-
-    def repaired(name: str) -> Column:
-        # only the bucket's last row needs the next row from a later bucket, and only
-        # its first row (first two rows for two back) needs rows of an earlier bucket
-        if name.startswith("next_"):
-            outside = F.col("_rn") == F.col("_n")
-        elif name.startswith("prev2_"):
-            outside = F.col("_rn") <= 2
-        else:
-            outside = F.col("_rn") == 1
-        return F.when(outside, F.col("_x_" + name)).otherwise(F.col(name)).alias(name)
-
-    edges = edges.withColumns({name: repaired(name) for name in new_names}) \
-        .drop(*["_x_" + name for name in new_names])
+    edges = ranked.where(is_edge).select("*", *[c.alias("_x_" + name) for name, c in zip(names, neighbours(across))])
+    # a value comes from another bucket where fewer than n rows lie between the row and the bucket's end
+    edges = edges.withColumns({
+        name: F.when(F.col("_rn") > F.col("_n") - n if side == "next" else F.col("_rn") <= n, F.col("_x_" + name)).otherwise(F.col(name))
+        for name, (side, n, _) in zip(names, wanted)}).drop(*["_x_" + name for name in names])
     out = inner.unionByName(edges).drop("_rn", "_n")
-    blanks = {name: F.lit(None).cast(out.schema[name].dataType) for name in new_names}
+    blanks = {name: F.lit(None).cast(out.schema[name].dataType) for name in names}
     return out.unionByName(loose.withColumns(blanks)).drop("_bucket")

@@ -113,7 +113,7 @@ def dormant_card_reactivation(txn_feed: DataFrame, days: int = 14,
     fact = transaction_fact(txn_feed, through).where(F.col("card_num").isNotNull())
     times = fact.select("card_num", "trans_date").distinct()
     seq = with_neighbours(times, by=["card_num"], order=[F.asc("trans_date")],
-                          bucket=F.to_date("trans_date"), lead1=[], lag1=["trans_date"], lag2=[])
+                          bucket=F.to_date("trans_date"), back={1: ["trans_date"]})
     gap_secs = F.unix_timestamp(F.col("trans_date").cast("timestamp")) - \
         F.unix_timestamp(F.col("prev_trans_date").cast("timestamp"))
     back = seq.where(F.col("trans_date") >= F.col("prev_trans_date") + F.expr(f"INTERVAL {days} DAYS"))

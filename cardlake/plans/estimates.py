@@ -67,7 +67,7 @@ def card_features(feeds: Feeds, day: dt.date | None = None) -> DataFrame:
     """Per card: spending level, rhythm, time of day and spread over places."""
     fact = transaction_fact(feeds.txn_feed, day).where(F.col("card_num").isNotNull())
     d = day or dt.date(9999, 12, 31)
-    rows = FR.fact_rows_for_day(fact, d, lookback_only=False)
+    rows = FR.fact_rows_for_day(fact, d)
     with_city = FR.asof.asof_join(rows, FR.terminal_timeline(feeds.terminal_feed, day),
                                   F.col("terminal"), "terminal_id")
     hour = F.hour("trans_date")
@@ -118,7 +118,7 @@ def transaction_anomaly_scores(feeds: Feeds, day: dt.date | None = None) -> Data
     """
     fact = transaction_fact(feeds.txn_feed, day).where(F.col("card_num").isNotNull())
     d = day or dt.date(9999, 12, 31)
-    rows = FR.fact_rows_for_day(fact, d, lookback_only=False)
+    rows = FR.fact_rows_for_day(fact, d)
     rows = FR.asof.asof_join(rows, FR.terminal_timeline(feeds.terminal_feed, day),
                              F.col("terminal"), "terminal_id")
     rows = rows.withColumn("_la", F.log1p(F.col("amt").cast("double"))).withColumn(

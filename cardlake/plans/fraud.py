@@ -12,33 +12,29 @@ Plan shape (per batch day ``run``):
    on the dimension side into one timeline keyed by card,
 5. rules, first match wins, then the report scope ``trans_date >= batch_ts``.
 
-Only one rule looks back (amount probing, less than twenty minutes), so a
-report for day ``D`` needs no fact row older than ``D`` minus twenty minutes.
+Rules are a parameter (see ``rules``). Of the standard ones only amount probing looks
+back, less than twenty minutes, so a report for day ``D`` needs no fact row older than
+``D`` minus twenty minutes. For rules that look back any time, the last rows of each card are
+carried along instead.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import full_name, tag_to_date
 from cardlake.operators import asof, scd2
-from cardlake.operators.sequence import with_neighbours
+from cardlake.operators.sequence import neighbour_name, with_neighbours
 from cardlake.plans import history as H
+from cardlake.plans import rules as R
 from cardlake.plans.ingest import blacklist_fact, transaction_fact
+from cardlake.plans.rules import AMOUNT_PROBING, CITY_HOP, INVALID_ACCOUNT, INVALID_PASSPORT, Rule, batch_ts
 from cardlake.sources.tables import Feeds
 
-CITY_HOP = "different cities"
-INVALID_PASSPORT = "invalid passport"
-INVALID_ACCOUNT = "invalid account"
-AMOUNT_PROBING = "selection amount"
-RULES = [CITY_HOP, INVALID_PASSPORT, INVALID_ACCOUNT, AMOUNT_PROBING]
-
-HOP_WITHIN = "INTERVAL 1 HOUR"
-PROBE_WITHIN = "INTERVAL 20 MINUTES"
-
 REPORT_COLUMNS = ["event_dt", "passport", "fio", "phone", "event_type", "report_dt"]
 ENRICH_COLUMNS = ["trans_id", "trans_date", "card_num", "amt", "oper_result", "terminal",
                   "terminal_city", "account_valid_to", "client_id", "last_name", "first_name",
@@ -49,33 +45,51 @@ def sequence_order() -> list[Column]:
     return [F.asc_nulls_first(c) for c in ("trans_date", "trans_id", "amt", "terminal", "oper_result")]
 
 
-def batch_ts(run: str = "run") -> Column:
-    return F.col(run).cast("timestamp_ntz")
+#: Neighbours that the sequence and pair reports show.
+AHEAD = {1: ["trans_date", "terminal_city", "trans_id", "terminal"]}
+BACK = {n: ["trans_date", "amt", "oper_result"] for n in (1, 2)}
 
 
 # ---------------------------------------------------------------- inputs per run
 
-def fact_rows_for_day(fact: DataFrame, day: dt.date, lookback_only: bool) -> DataFrame:
-    """Fact rows loaded by run ``day``; with ``lookback_only`` just those a report can use."""
+def fact_rows_for_day(fact: DataFrame, day: dt.date, look_back: dt.timedelta | None = None) -> DataFrame:
+    """Fact rows loaded by run ``day``; with ``look_back`` only those up to so much older than the batch clock."""
     rows = fact.where(F.col("batch_date") <= F.lit(day))
-    if lookback_only:
-        start = F.lit(dt.datetime.combine(day, dt.time())) - F.expr(PROBE_WITHIN)
-        rows = rows.where(F.col("trans_date") >= start)
+    if look_back is not None:
+        rows = rows.where(F.col("trans_date") >= F.lit(dt.datetime.combine(day, dt.time()) - look_back))
     return rows.withColumn("run", F.lit(day))
 
 
-def fact_rows_for_all_runs(fact: DataFrame, run_days: DataFrame) -> DataFrame:
+def fact_rows_for_all_runs(fact: DataFrame, run_days: DataFrame, look_back: dt.timedelta | None = dt.timedelta(),
+                           rows_back: int = 0) -> DataFrame:
     """Each fact row once per run whose report can see it.
 
     A row loaded on ``batch_date`` matters to the reports of the runs from its
     load day to the day its time plus the look-back falls on; usually one run.
     A row dated after the last run is copied up to that run only.
+
+    Without a limit in time (``look_back`` None) a row also matters while it may be among the last
+    ``rows_back`` of its card before a run: until so many later rows have happened and been
+    loaded. Such copies are kept only for runs in which the card is reported on.
     """
-    last = run_days.agg(F.max("batch_date")).first()[0]
-    reach = F.least(F.to_date(F.col("trans_date") + F.expr(PROBE_WITHIN)), F.lit(last).cast("date"))
-    runs = F.when(F.col("batch_date") <= reach, F.sequence("batch_date", reach)) \
-        .otherwise(F.array().cast("array<date>"))
-    rows = fact.withColumn("run", F.explode(runs))
+    last = F.lit(run_days.agg(F.max("batch_date")).first()[0]).cast("date")
+    own = F.least(F.to_date(F.col("trans_date") + F.lit(look_back or dt.timedelta())), last)
+
+    def copied(rows: DataFrame, reach: Column) -> DataFrame:
+        runs = F.when(F.col("batch_date") <= reach, F.sequence("batch_date", reach)).otherwise(F.array().cast("array<date>"))
+        return rows.withColumn("run", F.explode(runs))
+
+    if look_back is None and rows_back:
+        seen = fact.withColumn("_seen", F.greatest("batch_date", F.to_date("trans_date")))
+        seen = with_neighbours(seen, by=["card_num"], order=sequence_order(), bucket=F.to_date("trans_date"),
+                               ahead={n: ["_seen"] for n in range(1, rows_back + 1)})
+        later = [F.col(neighbour_name("next", n, "_seen")) for n in range(1, rows_back + 1)]
+        until = F.when(later[-1].isNull(), last).otherwise(F.least(F.greatest(own, *later), last))
+        rows = copied(seen, until).select(*fact.columns, "run", (F.col("run") <= F.to_date("trans_date")).alias("_own"))
+        reported = copied(fact, own).select("card_num", "run").distinct().withColumn("_reported", F.lit(True))
+        rows = rows.join(reported, ["card_num", "run"], "left").where("_own or _reported").select(*fact.columns, "run")
+    else:
+        rows = copied(fact, own)
     return rows.join(F.broadcast(run_days.select(F.col("batch_date").alias("run")).distinct()), "run")
 
 
@@ -111,23 +125,18 @@ def owner_timeline(feeds: Feeds, through: dt.date | None = None) -> DataFrame:
 # ---------------------------------------------------------------- enrichment + sequence
 
 def enriched_sequence(feeds: Feeds, rows: DataFrame, through: dt.date | None,
-                      neighbours: bool = True) -> DataFrame:
-    """Fact rows (with ``run``) plus terminal city, owner columns and, if wanted, card neighbours."""
+                      ahead: R.Neighbours = AHEAD, back: R.Neighbours = BACK) -> DataFrame:
+    """Fact rows (with ``run``) plus terminal city, owner columns and the card neighbours wanted."""
     return enrich_rows(rows, terminal_timeline(feeds.terminal_feed, through),
-                       owner_timeline(feeds, through), neighbours)
+                       owner_timeline(feeds, through), ahead, back)
 
 
 def enrich_rows(rows: DataFrame, terminals: DataFrame, owners: DataFrame,
-                neighbours: bool = True) -> DataFrame:
-    """Join the terminal timeline, add card neighbours if wanted, join the owner timeline."""
+                ahead: R.Neighbours = AHEAD, back: R.Neighbours = BACK) -> DataFrame:
+    """Join the terminal timeline, add the card neighbours wanted, join the owner timeline."""
     with_city = asof.asof_join(rows, terminals, F.col("terminal"), "terminal_id")
-    seq = with_city if not neighbours else with_neighbours(
-        with_city, by=["run", "card_num"], order=sequence_order(),
-        bucket=F.to_date("trans_date"),
-        lead1=["trans_date", "terminal_city", "trans_id", "terminal"],
-        lag1=["trans_date", "amt", "oper_result"],
-        lag2=["trans_date", "amt", "oper_result"],
-    )
+    seq = with_neighbours(with_city, by=["run", "card_num"], order=sequence_order(),
+                          bucket=F.to_date("trans_date"), ahead=ahead, back=back)
     owned = asof.asof_join(seq, owners, F.col("card_num"), "card_key")
     listed = F.coalesce(F.col("blacklisted_since") <= F.col("run"), F.lit(False))
     return owned.withColumn("blacklisted", listed)
@@ -162,40 +171,11 @@ def _chain(cards: DataFrame, accounts: DataFrame, clients: DataFrame,
     return chain.join(listed, "passport_num", "left")
 
 
-# ---------------------------------------------------------------- rules
-
-def city_hop() -> Column:
-    return (F.col("terminal_city").isNotNull() & F.col("next_terminal_city").isNotNull()
-            & (F.col("terminal_city") != F.col("next_terminal_city"))
-            & (F.col("next_trans_date") < F.col("trans_date") + F.expr(HOP_WITHIN)))
-
-
-def invalid_passport() -> Column:
-    return F.col("blacklisted") | (F.col("passport_valid_to") < batch_ts())
-
-
-def invalid_account() -> Column:
-    return F.col("account_valid_to") < batch_ts()
-
-
-def amount_probing() -> Column:
-    return ((F.col("oper_result") == "SUCCESS")
-            & (F.col("prev_oper_result") == "REJECT") & (F.col("prev2_oper_result") == "REJECT")
-            & (F.col("prev2_amt") > F.col("prev_amt")) & (F.col("prev_amt") > F.col("amt"))
-            & (F.col("trans_date") < F.col("prev2_trans_date") + F.expr(PROBE_WITHIN)))
+# ---------------------------------------------------------------- labels
 
-
-RULE_TESTS = {CITY_HOP: city_hop, INVALID_PASSPORT: invalid_passport,
-              INVALID_ACCOUNT: invalid_account, AMOUNT_PROBING: amount_probing}
-
-
-def classify(df: DataFrame) -> DataFrame:
+def classify(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """``event_type``: the first rule that holds, in priority order, else null."""
-    label = None
-    for name in RULES:
-        test = F.coalesce(RULE_TESTS[name](), F.lit(False))
-        label = F.when(test, F.lit(name)) if label is None else label.when(test, F.lit(name))
-    return df.withColumn("event_type", label)
+    return df.withColumn("event_type", R.first_label(R.standard_rules() if rules is None else rules))
 
 
 def in_scope(df: DataFrame) -> DataFrame:
@@ -213,13 +193,13 @@ def report_columns(df: DataFrame, report_ts: dt.datetime | None) -> list[Column]
 
 def enrich_as_of(feeds: Feeds, day: dt.date) -> DataFrame:
     """Every fact row loaded by ``day`` with the versions in effect at its time."""
-    rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day, lookback_only=False)
-    return enriched_sequence(feeds, rows, day, neighbours=False).select(*ENRICH_COLUMNS)
+    rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day)
+    return enriched_sequence(feeds, rows, day, ahead={}, back={}).select(*ENRICH_COLUMNS)
 
 
 def card_sequence(feeds: Feeds, day: dt.date) -> DataFrame:
     """Neighbours of each transaction in its card's time order."""
-    rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day, lookback_only=False)
+    rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day)
     seq = enriched_sequence(feeds, rows, day)
     return seq.select(
         "trans_id", "trans_date", "card_num", "next_trans_date",
@@ -228,10 +208,10 @@ def card_sequence(feeds: Feeds, day: dt.date) -> DataFrame:
         F.col("prev2_oper_result").alias("prev2_result"))
 
 
-def _rule_rows(feeds: Feeds, day: dt.date, rule: str) -> DataFrame:
-    rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day, lookback_only=False)
-    seq = enriched_sequence(feeds, rows, day, neighbours=rule in (CITY_HOP, AMOUNT_PROBING))
-    return seq.where(F.coalesce(RULE_TESTS[rule](), F.lit(False)))
+def _rule_rows(feeds: Feeds, day: dt.date, label: str, ahead: R.Neighbours | None = None) -> DataFrame:
+    rule = next(r for r in R.standard_rules() if r.label == label)
+    rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day)
+    return enriched_sequence(feeds, rows, day, R.merged(rule.ahead, ahead or {}), rule.back).where(rule.holds())
 
 
 def rule_city_hop(feeds: Feeds, day: dt.date) -> DataFrame:
@@ -257,7 +237,7 @@ def rule_amount_probing(feeds: Feeds, day: dt.date) -> DataFrame:
 
 def city_hop_pairs(feeds: Feeds, day: dt.date) -> DataFrame:
     """Both legs of every quick change of city, with the minutes between them."""
-    rows = _rule_rows(feeds, day, CITY_HOP)
+    rows = _rule_rows(feeds, day, CITY_HOP, AHEAD)
     minutes = (F.unix_timestamp("next_trans_date") - F.unix_timestamp("trans_date")) / 60.0
     return rows.select(
         "card_num", F.col("trans_id").alias("from_trans_id"), F.col("trans_date").alias("from_time"),
@@ -273,42 +253,70 @@ def run_days_of(feeds: Feeds) -> DataFrame:
         .where(F.col("batch_date").isNotNull())
 
 
-def labelled_in_scope(feeds: Feeds, day: dt.date | None = None) -> DataFrame:
-    """Enriched, labelled, in-scope rows of one run (``day``) or of every run (None)."""
+def labelled_in_scope(feeds: Feeds, day: dt.date | None = None, rules: Sequence[Rule] | None = None,
+                      neighbours_for: Sequence[Rule] = ()) -> DataFrame:
+    """Enriched, labelled, in-scope rows of one run (``day``) or of every run (None).
+
+    The rows also carry the neighbours that the rules in ``neighbours_for`` need.
+    """
+    rules = R.standard_rules() if rules is None else rules
+    every = [*rules, *neighbours_for]
+    ahead, back, span = R.merged(*[r.ahead for r in every]), R.merged(*[r.back for r in every]), R.look_back(every)
     fact = transaction_fact(feeds.txn_feed)
     if day is not None:
-        rows = fact_rows_for_day(fact, day, lookback_only=True)
+        rows = fact_rows_for_day(fact, day, span)
     else:
-        rows = fact_rows_for_all_runs(fact, run_days_of(feeds))
-    return in_scope(classify(enriched_sequence(feeds, rows, day)))
+        rows = fact_rows_for_all_runs(fact, run_days_of(feeds), span, max(back, default=0))
+    return in_scope(classify(enriched_sequence(feeds, rows, day, ahead, back), rules))
 
 
-def fraud_report(feeds: Feeds, day: dt.date, report_ts: dt.datetime | None = None) -> DataFrame:
+def fraud_report(feeds: Feeds, day: dt.date, report_ts: dt.datetime | None = None,
+                 rules: Sequence[Rule] | None = None) -> DataFrame:
     """The fraud report of batch day ``day``: in-scope transactions with their first rule."""
-    rows = labelled_in_scope(feeds, day).where(F.col("event_type").isNotNull())
+    rows = labelled_in_scope(feeds, day, rules).where(F.col("event_type").isNotNull())
     return rows.select(*report_columns(rows, report_ts))
 
 
-def fraud_report_all_batches(feeds: Feeds, report_ts: dt.datetime | None = None) -> DataFrame:
-    """The report of every batch day in one job, each day seeing only what was loaded by then."""
-    rows = labelled_in_scope(feeds, None).where(F.col("event_type").isNotNull())
+def fraud_report_all_batches(feeds: Feeds, report_ts: dt.datetime | None = None,
+                             rules: Sequence[Rule] | None = None) -> DataFrame:
+    """The report of every batch day in one job, each day seeing only what was loaded by then.
+
+    ``rules`` is the bank's own ordered list; the standard one by default.
+    """
+    rows = labelled_in_scope(feeds, None, rules).where(F.col("event_type").isNotNull())
     return rows.select(F.col("run").alias("batch_date"), *report_columns(rows, report_ts))
 
 
+def rule_threshold_backtest(feeds: Feeds, city_minutes: Sequence[int] = (30, 60, 120),
+                            probing_minutes: Sequence[int] = (10, 20, 40)) -> DataFrame:
+    """Reported rows per rule, over all batch days, for every pair of time windows.
+
+    The transactions are enriched once; each pair of windows labels the same rows again.
+    """
+    pairs = {(c, p): R.standard_rules(dt.timedelta(minutes=c), dt.timedelta(minutes=p)) for c in city_minutes for p in probing_minutes}
+    rows = labelled_in_scope(feeds, None, neighbours_for=[r for rules in pairs.values() for r in rules])
+    labels = [r.label for r in R.standard_rules()]
+    rows = rows.select(*[R.first_label(rules).alias(f"t{k}") for k, rules in enumerate(pairs.values())])
+    counts = rows.agg(*[F.count(F.when(F.col(f"t{k}") == label, 1)).alias(f"n{k}_{i}") for k in range(len(pairs)) for i, label in enumerate(labels)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("city_minutes"), F.lit(p).alias("probing_minutes"), F.lit(label).alias("event_type"), F.col(f"n{k}_{i}").alias("n_events"))
+        for k, (c, p) in enumerate(pairs) for i, label in enumerate(labels)])))
+
+
 def rule_overlap_counts(feeds: Feeds) -> DataFrame:
     """Per batch day and rule: in-scope rows each rule flags alone, and after priority."""
     rows = labelled_in_scope(feeds, None)
-    aggs = []
-    for i, name in enumerate(RULES):
-        alone = F.count(F.when(F.coalesce(RULE_TESTS[name](), F.lit(False)), F.lit(1)))
-        labelled = F.count(F.when(F.col("event_type") == name, F.lit(1)))
+    aggs, rules = [], R.standard_rules()
+    for i, rule in enumerate(rules):
+        alone = F.count(F.when(rule.holds(), F.lit(1)))
+        labelled = F.count(F.when(F.col("event_type") == rule.label, F.lit(1)))
         aggs += [alone.alias(f"a{i}"), labelled.alias(f"l{i}")]
     per_day = rows.groupBy(F.col("run").alias("batch_date")).agg(*aggs)
     per_day = run_days_of(feeds).join(per_day, "batch_date", "left")
     stacked = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.coalesce(F.col(f"a{i}"), F.lit(0)).alias("n_alone"),
+        F.struct(F.lit(rule.label).alias("rule"), F.coalesce(F.col(f"a{i}"), F.lit(0)).alias("n_alone"),
                  F.coalesce(F.col(f"l{i}"), F.lit(0)).alias("n_labelled"))
-        for i, name in enumerate(RULES)]))
+        for i, rule in enumerate(rules)]))
     return per_day.select("batch_date", stacked.alias("r")).select(
         "batch_date", "r.rule", F.col("r.n_alone").cast("bigint").alias("n_alone"),
         F.col("r.n_labelled").cast("bigint").alias("n_labelled"))
@@ -348,20 +356,19 @@ ALL_VERSION_COLUMNS = ENRICH_COLUMNS + ["card_from", "account_from", "client_fro
 
 def enrich_all_versions(feeds: Feeds, day: dt.date) -> DataFrame:
     """Every loaded transaction paired with every stored version of its card chain and terminal."""
-    rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day, lookback_only=False)
+    rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day)
     return _wide_rows(feeds, rows, day).select(*ALL_VERSION_COLUMNS)
 
 
 def fraud_report_all_versions(feeds: Feeds, day: dt.date,
                               report_ts: dt.datetime | None = None) -> DataFrame:
     """The report over the all-versions join: each combination labelled on its own."""
-    rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day, lookback_only=True)
+    rows = fact_rows_for_day(transaction_fact(feeds.txn_feed), day, R.look_back(R.standard_rules()))
     wide = _wide_rows(feeds, rows, day)
     order = sequence_order() + [F.asc_nulls_first(c) for c in
                                 ("card_from", "account_from", "client_from", "terminal_from")]
     seq = with_neighbours(
         wide, by=["run", "card_num"], order=order, bucket=F.to_date("trans_date"),
-        lead1=["trans_date", "terminal_city"], lag1=["trans_date", "amt", "oper_result"],
-        lag2=["trans_date", "amt", "oper_result"])
+        ahead=AHEAD, back=BACK)
     labelled = in_scope(classify(seq)).where(F.col("event_type").isNotNull())
     return labelled.select(*report_columns(labelled, report_ts))

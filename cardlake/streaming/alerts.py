@@ -27,9 +27,10 @@ from cardlake.operators import asof
 from cardlake.operators.sequence import with_neighbours
 from cardlake.plans import fraud as FR
 from cardlake.plans import ingest as I
+from cardlake.plans import rules as R
 from cardlake.streaming.files import read_fact, write_fact_batch
 
-RULES = {"city_hop": FR.CITY_HOP, "amount_probing": FR.AMOUNT_PROBING}
+RULES = {"city_hop": R.city_hop, "amount_probing": R.amount_probing}
 
 
 def _alert_columns(rule: str) -> list[Column]:
@@ -44,12 +45,10 @@ def rule_rows(fact: DataFrame, terminals: DataFrame, rule: str) -> DataFrame:
     """Rows of ``fact`` that break ``rule``, with the columns of its alert."""
     rows = fact.withColumn("run", F.lit(None).cast("date"))
     with_city = asof.asof_join(rows, terminals, F.col("terminal"), "terminal_id")
+    test = RULES[rule]()
     seq = with_neighbours(with_city, by=["card_num"], order=FR.sequence_order(),
-                          bucket=F.to_date("trans_date"), lead1=["trans_date", "terminal_city"],
-                          lag1=["trans_date", "amt", "oper_result"],
-                          lag2=["trans_date", "amt", "oper_result"])
-    test = FR.RULE_TESTS[RULES[rule]]()
-    return seq.where(F.coalesce(test, F.lit(False))).select(*_alert_columns(rule))
+                          bucket=F.to_date("trans_date"), ahead=test.ahead, back=test.back)
+    return seq.where(test.holds()).select(*_alert_columns(rule))
 
 
 def refresh_alerts(spark: SparkSession, fact_path: str, alerts_path: str, terminals: DataFrame,
