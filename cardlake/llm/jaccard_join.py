@@ -27,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,22 +147,29 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")) \
         .withColumn("text_hash", F.xxhash64("text"))
     schema = T.StructType([source.schema["id"]])
-    for field in T.StructType.fromDDL("text_hash bigint, n_grams bigint, set_id bigint, keys array<bigint>"):
+    for field in T.StructType.fromDDL("text_hash bigint, n_grams bigint, set_id bigint"):
         schema.add(field)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, keys = [], [], []
-            for grams in _gram_sets(batch.column("text"), n):
-                sizes.append(len(grams))
-                ids.append(_identity(grams) if len(grams) else None)
-                keys.append(_part_keys(grams, percent) if len(grams) else None)
+            found = [(len(grams), _identity(grams) if len(grams) else None) for grams in _gram_sets(batch.column("text"), n)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], names=schema.names)
+                [batch.column("id"), batch.column("text_hash"), pa.array([size for size, _ in found], pa.int64()),
+                 pa.array([name for _, name in found], pa.int64())], names=schema.names)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # copies within a task are sent once
+        for batch in batches:
+            for grams in _gram_sets(batch.column("text"), n):
+                name = _identity(grams) if len(grams) else None
+                if name is not None and name not in seen:
+                    seen.add(name)
+                    keys = _part_keys(grams, percent)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.repeat(pa.scalar(name, pa.int64()), len(keys))], names=["key", "set_id"])
 
+    # The texts are read once more for their parts, which take more room than the texts and so are not kept.
     rows = source.mapInArrow(read, schema).checkpoint()
-    clusters = _clusters(rows).checkpoint()
+    clusters = _clusters(source.select("text").mapInArrow(parts, "key bigint, set_id bigint")).checkpoint()
     links = _compare(source, rows, clusters, n, percent).checkpoint()
     groups = connected_components(clusters.select(F.col("set_id").alias("id")), links) \
         .select(F.col("id").alias("set_id"), F.col("component").alias("group_id"))
@@ -170,12 +177,10 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
         F.col("id").alias(id_col), "n_grams", "set_id", F.coalesce("group_id", "set_id").alias("group_id"))
 
 
-def _clusters(rows: DataFrame) -> DataFrame:
-    """``set_id, cluster`` of the sets that share a part with another set."""
-    keys = rows.select("set_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")) \
-        .where(F.col("low") < F.col("high")).drop("high")
-    pairs = keys.join(shared, "key").where(F.col("set_id") != F.col("low")) \
+def _clusters(parts: DataFrame) -> DataFrame:
+    """``set_id, cluster`` of the sets that share a part (``key``) with another set; the parts are shuffled once."""
+    before = Window.partitionBy("key").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pairs = parts.withColumn("low", F.min("set_id").over(before)).where(F.col("set_id") != F.col("low")) \
         .select(F.col("set_id").alias("src"), F.col("low").alias("dst")).distinct().checkpoint()
     nodes = pairs.select(F.explode(F.array("src", "dst")).alias("id"))
     return connected_components(nodes, pairs).select(F.col("id").alias("set_id"), F.col("component").alias("cluster"))

@@ -24,9 +24,9 @@ def test_equals_a_plain_count(spark):
     pool = ["Share this", "  share THIS\t", "É x", "é x", " É x", "", " ", "menu\r"] + [f"line {i}" for i in range(60)]
     docs = [(i, "\n".join(rng.choices(pool, k=rng.choice([1, 2, 5, 30])))) for i in range(80)]
     docs += [(None, "Share this\nown"), (None, None), (3, docs[3][1]), (3, "other"), (99, ""), (100, "\n".join(["x"] * 5000 + ["menu"]))]
-    df = spark.createDataFrame([(i, t, 7, "s") for i, t in docs], "doc_id long, text string, n_lines int, line string").repartition(4)
+    df = spark.createDataFrame([(i, t, 7, "s") for i, t in docs], "doc_id long, text string, n_lines int, _key string").repartition(4)
     got = drop_frequent_lines(df, min_docs=10)
-    assert got.columns == ["doc_id", "text", "line", "n_lines", "n_dropped"]
+    assert got.columns == ["doc_id", "text", "_key", "n_lines", "n_dropped"]
     assert sorted((tuple(r[c] for c in ("doc_id", "text", "n_lines", "n_dropped")) for r in got.collect()), key=repr) == brute_force(docs, 10)
 
 
