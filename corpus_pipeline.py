@@ -17,6 +17,8 @@ from cardlake.session import scratch_dir
 
 #: Share of its words that a document's language must have.
 LEAST_LANGUAGE_SCORE = 0.4
+#: Share of shared lines from which a document is taken for a copy; those that the next stage joins share more.
+COPIED_SHARE = 0.8
 #: Texts of ten or more words, as the benchmark search counts them.
 _TEN_WORDS = r"^[^0-9A-Za-z\x{80}-\x{10FFFF}]*+(?:[0-9A-Za-z\x{80}-\x{10FFFF}]++[^0-9A-Za-z\x{80}-\x{10FFFF}]++){9}[0-9A-Za-z\x{80}-\x{10FFFF}]"
 
@@ -42,11 +44,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take lines that ten or more different texts share out of all but one; documents left without text go.
+    """Take lines that ten or more documents share out of all of them; documents left without text go.
 
-    Groups of copies, which share all their lines, so keep a whole text for the next stage.
+    Copies and near copies, which consist of shared lines, go on whole to the next stage.
     """
-    kept = line_dedup.drop_frequent_lines(docs, min_docs=10, keep_one=True).where(F.trim("text") != "")
+    kept = line_dedup.drop_frequent_lines(docs, min_docs=10, whole_from=COPIED_SHARE).where(F.trim("text") != "")
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
