@@ -33,6 +33,8 @@ from cardlake.session import checkpoint_root
 CLASSES = 256
 #: Column generation stops when no solution can be better by more than this share.
 TOLERANCE = 3e-3
+#: Token ids handed on at once.
+IDS_AT_ONCE = 1 << 19
 #: Pieces that one task ranks.
 BUCKET_ROWS = 200_000
 
@@ -47,27 +49,32 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: in
     source = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
     schema = T.StructType([source.schema[id_col]])
     for field in T.StructType.fromDDL("start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
-                                      + ", ids array<bigint>" * with_ids):
+                                      + ", ids array<int>" * with_ids):
         schema.add(field)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner, start, size, crc, total, ids = [], [], [], [], [], []
+            rows, ids = [], []
+
+            def flush() -> pa.RecordBatch:
+                owner, *numbers = (np.array(x, np.int64) for x in zip(*rows))
+                lists = [pa.array(ids, pa.list_(pa.int32()))] * with_ids
+                return pa.RecordBatch.from_arrays([batch.column(id_col).take(pa.array(owner)), *map(pa.array, numbers), *lists], names=schema.names)
+
+            held = 0
             for row, found in enumerate(encoder(tokenizer).encode(batch.column("_text"))):
                 found = np.append(found, end_id).astype("<u4")
                 for a in range(0, len(found), length):
                     piece = found[a : a + length]
-                    owner.append(row)
-                    start.append(a)
-                    size.append(len(piece))
-                    crc.append(zlib.crc32(piece.tobytes()))
-                    total.append(len(found))
+                    rows.append((row, a, len(piece), zlib.crc32(piece.tobytes()), len(found)))
                     if with_ids:
-                        ids.append(piece.astype(np.int64))
-            columns = [batch.column(id_col).take(pa.array(owner, pa.int32()))]
-            columns += [pa.array(x, pa.int64()) for x in (start, size, crc, total)]
-            columns += [pa.array(ids, pa.list_(pa.int64()))] * with_ids
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+                        ids.append(piece.astype(np.int32))
+                        held += len(piece)
+                if held >= IDS_AT_ONCE:
+                    yield flush()
+                    rows, ids, held = [], [], 0
+            if rows:
+                yield flush()
 
     return source.mapInArrow(cut, schema)
 

@@ -10,6 +10,7 @@ worker; numpy puts the ids of the texts together.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +48,8 @@ class Encoder:
     """Encodes texts with a ``tokenizers`` file, keeping the ids of the words it has met."""
 
     def __init__(self, path: str):
+        # Spark runs a task per core already; the tokenizer's own threads would only hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
