@@ -19,7 +19,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+#: Texts copied out of a record batch at once.
+ROWS_AT_ONCE = 1024
 
 _MULTIPLIER = 0x9E3779B97F4A7C1B  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -71,21 +73,21 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first_row, bytes, offsets)`` of runs of whole texts; a null text is empty."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
-    n = len(column)
-    if n == 0:
-        return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + n + 1]
-    data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
-    row = 0
-    while row < n:
-        stop = int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1
-        stop = min(n, max(stop, row + 1))
-        yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
-        row = stop
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    first = 0
+    for chunk in chunks:
+        for start in range(0, len(chunk), ROWS_AT_ONCE):  # so that only few texts are copied at a time
+            part = chunk.slice(start, ROWS_AT_ONCE).cast(pa.large_string()).fill_null("")
+            _, offsets, data = part.buffers()
+            offsets = np.frombuffer(offsets, dtype=np.int64)[part.offset : part.offset + len(part) + 1]
+            data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
+            row = 0
+            while row < len(part):
+                stop = int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1
+                stop = min(len(part), max(stop, row + 1))
+                yield first + row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
+                row = stop
+            first += len(part)
 
 
 class Words:
