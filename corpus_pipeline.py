@@ -8,6 +8,8 @@ result is written as Parquet and read again for the next one.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from cardlake.llm import decontaminate, jaccard_join, language, line_dedup, packing
 from cardlake.session import scratch_dir
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 #: Share of its words that a document's language must have.
 LEAST_LANGUAGE_SCORE = 0.4
 #: Share of shared lines from which a document is taken for a copy; those that the next stage joins share more.
@@ -23,11 +27,26 @@ COPIED_SHARE = 0.8
 _TEN_WORDS = r"^[^0-9A-Za-z\x{80}-\x{10FFFF}]*+(?:[0-9A-Za-z\x{80}-\x{10FFFF}]++[^0-9A-Za-z\x{80}-\x{10FFFF}]++){9}[0-9A-Za-z\x{80}-\x{10FFFF}]"
 
 
+#: Texts handed to a Python worker at once.
+TEXTS_AT_ONCE = 1000
+
+
+def small_batches(stage: Stage) -> Stage:
+    """Documents are long for rows, so they go to Python few at a time; the session keeps that setting."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
+        return stage(spark, docs, folder)
+
+    return run_stage
+
+
 def _row_key() -> Column:
     """Tells rows apart by id and text, so that null and repeated ids do no harm."""
     return F.xxhash64("doc_id", "text", F.lit(3))
 
 
+@small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters, or of no one language.
 
@@ -43,6 +62,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.withColumn("_key", _row_key()).join(rejected, "_key", "left_anti").select(*docs.columns)
 
 
+@small_batches
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take lines that ten or more documents share out of all of them; documents left without text go.
 
@@ -52,6 +72,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
+@small_batches
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents joined by a similarity of 0.8 on five-word shingles, the one with the smallest key stays."""
     keyed = docs.withColumn("_key", _row_key())
@@ -61,6 +82,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return keyed.join(kept.select("_key"), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
+@small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that quote ten or more consecutive words of a benchmark item.
 
@@ -72,6 +94,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return keyed.join(found.where("n_hit > 0").select(F.col("id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
 
 
+@small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents left, as token pieces with their ids in sequences of 4096."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
