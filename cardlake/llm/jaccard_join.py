@@ -37,6 +37,8 @@ from cardlake.session import checkpoint_root
 
 #: N-grams and documents of a block of the incidence matrix.
 BLOCK_GRAMS, BLOCK_DOCS = 1 << 18, 1024
+#: Bits of the broadcast filter for sets that are in a cluster.
+MARKS = 1 << 26
 #: Columns with at least this many documents are multiplied as a dense matrix.
 _DENSE = 16
 
@@ -144,17 +146,16 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     if not 80 <= percent < 100:
         raise ValueError("percent must be from 80 to 99")
     checkpoint_root(docs.sparkSession)
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")) \
-        .withColumn("text_hash", F.xxhash64("text"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = T.StructType([source.schema["id"]])
-    for field in T.StructType.fromDDL("text_hash bigint, n_grams bigint, set_id bigint"):
+    for field in T.StructType.fromDDL("n_grams bigint, set_id bigint"):
         schema.add(field)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(grams), _identity(grams) if len(grams) else None) for grams in _gram_sets(batch.column("text"), n)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_hash"), pa.array([size for size, _ in found], pa.int64()),
+                [batch.column("id"), pa.array([size for size, _ in found], pa.int64()),
                  pa.array([name for _, name in found], pa.int64())], names=schema.names)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +171,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     # The texts are read once more for their parts, which take more room than the texts and so are not kept.
     rows = source.mapInArrow(read, schema).checkpoint()
     clusters = _clusters(source.select("text").mapInArrow(parts, "key bigint, set_id bigint")).checkpoint()
-    links = _compare(source, rows, clusters, n, percent).checkpoint()
+    links = _compare(source.select("text"), rows, clusters, n, percent).checkpoint()
     groups = connected_components(clusters.select(F.col("set_id").alias("id")), links) \
         .select(F.col("id").alias("set_id"), F.col("component").alias("group_id"))
     return rows.join(groups, "set_id", "left").select(
@@ -186,23 +187,39 @@ def _clusters(parts: DataFrame) -> DataFrame:
     return connected_components(nodes, pairs).select(F.col("id").alias("set_id"), F.col("component").alias("cluster"))
 
 
-def _compare(source: DataFrame, rows: DataFrame, clusters: DataFrame, n: int, percent: int) -> DataFrame:
+def _marked(ids: DataFrame) -> np.ndarray:
+    """``MARKS`` bits, set at the places that the ids ``set_id`` are hashed to."""
+    place = F.pmod(F.col("set_id"), F.lit(MARKS)) + 1
+    found = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for r in found.collect():
+        bits = np.frombuffer(r["bits"], np.uint8)
+        marks[(r["bucket"] - 1) * len(bits) :][: len(bits)] = bits
+    return marks
+
+
+def _compare(texts: DataFrame, rows: DataFrame, clusters: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``src, dst`` between the sets of each cluster, enough to join all that are similar."""
-    one = rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min("text_hash").alias("text_hash"), F.first("n_grams").alias("n_grams")).join(clusters, "set_id")
+    one = rows.where("set_id is not null").groupBy("set_id").agg(F.first("n_grams").alias("n_grams")).join(clusters, "set_id")
     blocks = one.groupBy("cluster").agg(F.greatest(
         F.ceil(F.sum("n_grams") / BLOCK_GRAMS), F.ceil(F.count(F.lit(1)) / BLOCK_DOCS)).cast("int").alias("blocks"))
     chosen = one.join(blocks, "cluster").drop("n_grams")
+    # Sets of no cluster stay where they are, but for a few that share a mark; the join drops those.
+    sent = texts.sparkSession.sparkContext.broadcast(_marked(clusters))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, seen = sent.value, set()
         for batch in batches:
-            grams = pa.array([g.tobytes() for g in _gram_sets(batch.column("text"), n)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("set_id", "cluster", "blocks")), grams],
-                                             names=["set_id", "cluster", "blocks", "grams"])
+            names, found = [], []
+            for grams in _gram_sets(batch.column("text"), n):
+                name = _identity(grams) if len(grams) else None
+                if name is not None and name not in seen and marks[name % MARKS >> 3] >> (name % MARKS & 7) & 1:
+                    seen.add(name)
+                    names.append(name)
+                    found.append(grams.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(found, pa.binary())], names=["set_id", "grams"])
 
-    texts = source.select("text_hash", "text").join(chosen, "text_hash").dropDuplicates(["set_id"]) \
-        .select("set_id", "cluster", "blocks", "text") \
-        .mapInArrow(sets, "set_id bigint, cluster bigint, blocks int, grams binary")
+    texts = texts.mapInArrow(sets, "set_id bigint, grams binary").join(chosen, "set_id").dropDuplicates(["set_id"])
     own = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
     spread = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "set_id", "grams", "cluster", F.least(own, "other").alias("a"), F.greatest(own, "other").alias("b"))
