@@ -8,12 +8,17 @@ cut into classes, each with its own number of parts). A part holds several
 n-grams, so a passage that a third of all documents quote does not bring them
 together; the parts with the fewest n-grams, which could, are spare and unused.
 
-Sets that hang together over shared parts form a cluster. Its document by n-gram
-incidence matrix is multiplied with its own transpose in blocks, which gives the
-overlaps of all pairs of a block pair at once; pairs below the bound that
-follows from their sizes are dropped, and of the rest each block pair returns
-one link per document, not all pairs. Clusters of any size are spread over many
-tasks that way and nothing is capped.
+All sets that share a part meet at the first of them, their hub. First every set
+is compared with the hub it shares most parts with, and with the others there:
+that joins nearly all copies, and each set moves once. Only hubs whose sets are
+not all joined by then are looked at again, and there only the sets outside the
+largest joined group are compared with all others.
+
+To compare, the document by n-gram incidence matrix of a bounded block of sets is
+multiplied with its own transpose, which gives the overlaps of all its pairs at
+once; pairs below the bound that follows from their sizes are dropped, and of the
+rest each block returns one link per document, not all pairs. Groups of any size
+are spread over many tasks that way and nothing is capped.
 
 A text with fewer than ``n`` words has one n-gram, the whole sequence; a null or
 empty one has none and is linked with nothing. Sets are told apart by 64-bit
@@ -27,7 +32,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +42,7 @@ from cardlake.session import checkpoint_root
 
 #: N-grams and documents of a block of the incidence matrix.
 BLOCK_GRAMS, BLOCK_DOCS = 1 << 18, 1024
-#: Bits of the broadcast filter for sets that are in a cluster.
+#: Bits of the broadcast filter for sets that are to be compared.
 MARKS = 1 << 26
 #: Columns with at least this many documents are multiplied as a dense matrix.
 _DENSE = 16
@@ -168,23 +173,67 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
                     keys = _part_keys(grams, percent)
                     yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.repeat(pa.scalar(name, pa.int64()), len(keys))], names=["key", "set_id"])
 
-    # The texts are read once more for their parts, which take more room than the texts and so are not kept.
+    # The texts are read again for their parts and n-grams, which take more room than the texts and so are not kept.
     rows = source.mapInArrow(read, schema).checkpoint()
-    clusters = _clusters(source.select("text").mapInArrow(parts, "key bigint, set_id bigint")).checkpoint()
-    links = _compare(source.select("text"), rows, clusters, n, percent).checkpoint()
-    groups = connected_components(clusters.select(F.col("set_id").alias("id")), links) \
-        .select(F.col("id").alias("set_id"), F.col("component").alias("group_id"))
+    texts = source.select("text")
+    met = _meetings(texts.mapInArrow(parts, "key bigint, set_id bigint")).checkpoint()
+    ids = met.select(F.explode(F.array("set_id", "hub")).alias("set_id")).distinct()
+    sizes = rows.where("set_id is not null").groupBy("set_id").agg(F.first("n_grams").alias("n_grams")).join(ids, "set_id").checkpoint()
+    nodes = sizes.select(F.col("set_id").alias("id"))
+
+    links = _compare(texts, _first_places(met, sizes).checkpoint(), n, percent).checkpoint()
+    joined = connected_components(nodes, links).select(F.col("id").alias("set_id"), "component")
+    rest = _open_places(met, sizes.join(joined, "set_id").checkpoint()).checkpoint()
+    links = links.unionByName(_compare(texts, rest, n, percent)).checkpoint()
+    groups = connected_components(nodes, links).select(F.col("id").alias("set_id"), F.col("component").alias("group_id")).checkpoint()
     return rows.join(groups, "set_id", "left").select(
         F.col("id").alias(id_col), "n_grams", "set_id", F.coalesce("group_id", "set_id").alias("group_id"))
 
 
-def _clusters(parts: DataFrame) -> DataFrame:
-    """``set_id, cluster`` of the sets that share a part (``key``) with another set; the parts are shuffled once."""
+def _meetings(parts: DataFrame) -> DataFrame:
+    """``set_id, hub, parts``: how many parts (``key``) a set shares with each hub, the first set that has the part."""
     before = Window.partitionBy("key").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pairs = parts.withColumn("low", F.min("set_id").over(before)).where(F.col("set_id") != F.col("low")) \
-        .select(F.col("set_id").alias("src"), F.col("low").alias("dst")).distinct().checkpoint()
-    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("id"))
-    return connected_components(nodes, pairs).select(F.col("id").alias("set_id"), F.col("component").alias("cluster"))
+    return parts.withColumn("hub", F.min("set_id").over(before)).where(F.col("set_id") != F.col("hub")) \
+        .groupBy("set_id", "hub").agg(F.count(F.lit(1)).alias("parts"))
+
+
+def _blocks(grams: Column, sets: Column) -> Column:
+    """Blocks that so many n-grams and sets are cut into."""
+    return F.greatest(F.ceil(grams / BLOCK_GRAMS), F.ceil(sets / BLOCK_DOCS)).cast("int")
+
+
+def _dealt(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+
+
+def _first_places(met: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``set_id, hub, a, b``: each set in one block of the hub it shares most parts with, the hub in all its blocks."""
+    nearest = met.groupBy("set_id").agg(F.max_by("hub", F.struct("parts", "hub")).alias("hub")).join(sizes, "set_id").checkpoint()
+    hubs = nearest.groupBy("hub").agg(_blocks(F.sum("n_grams"), F.count(F.lit(1))).alias("blocks")).checkpoint()
+    places = nearest.join(hubs, "hub").select("set_id", "hub", _dealt(F.col("blocks")).alias("a")).unionByName(
+        hubs.select(F.col("hub").alias("set_id"), "hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("a")))
+    return places.withColumn("b", F.col("a"))
+
+
+def _open_places(met: DataFrame, joined: DataFrame) -> DataFrame:
+    """``set_id, hub, a, b``: pairs of blocks to compare at hubs whose sets are not all ``joined`` (``set_id, n_grams, component``).
+
+    The largest component of a hub fills blocks of its own, which are not compared with each other.
+    """
+    members = met.select("set_id", "hub").unionByName(met.select(F.col("hub").alias("set_id"), "hub").distinct()).join(joined, "set_id")
+    sides = members.groupBy("hub", "component").agg(F.sum("n_grams").alias("grams"), F.count(F.lit(1)).alias("sets"))
+    top, all_grams, all_sets = F.max(F.struct("grams", "sets", "component")), F.sum("grams"), F.sum("sets")
+    hubs = sides.groupBy("hub").agg(top.alias("top"), all_grams.alias("grams"), all_sets.alias("sets"), F.count(F.lit(1)).alias("sides")).where("sides > 1")
+    one = _blocks(F.col("grams"), F.col("sets")) == 1
+    hubs = hubs.select(
+        "hub", F.when(~one, F.col("top.component")).alias("largest"),
+        F.when(one, 1).otherwise(_blocks(F.col("grams") - F.col("top.grams"), F.col("sets") - F.col("top.sets"))).alias("lesser"),
+        F.when(one, 0).otherwise(_blocks(F.col("top.grams"), F.col("top.sets"))).alias("greater")).checkpoint()
+    in_largest = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+    own = F.when(in_largest, F.col("lesser") + _dealt(F.col("greater"))).otherwise(_dealt(F.col("lesser")))
+    others = F.when(in_largest, F.col("lesser")).otherwise(F.col("lesser") + F.col("greater"))
+    return members.join(hubs, "hub").select("set_id", "hub", own.alias("own"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other")) \
+        .select("set_id", "hub", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
 
 
 def _marked(ids: DataFrame) -> np.ndarray:
@@ -198,14 +247,10 @@ def _marked(ids: DataFrame) -> np.ndarray:
     return marks
 
 
-def _compare(texts: DataFrame, rows: DataFrame, clusters: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links ``src, dst`` between the sets of each cluster, enough to join all that are similar."""
-    one = rows.where("set_id is not null").groupBy("set_id").agg(F.first("n_grams").alias("n_grams")).join(clusters, "set_id")
-    blocks = one.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.sum("n_grams") / BLOCK_GRAMS), F.ceil(F.count(F.lit(1)) / BLOCK_DOCS)).cast("int").alias("blocks"))
-    chosen = one.join(blocks, "cluster").drop("n_grams")
-    # Sets of no cluster stay where they are, but for a few that share a mark; the join drops those.
-    sent = texts.sparkSession.sparkContext.broadcast(_marked(clusters))
+def _compare(texts: DataFrame, places: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links ``src, dst`` that join all similar sets which share a place ``hub, a, b``."""
+    # Sets without a place stay where they are, but for a few that share a mark; the join drops those.
+    sent = texts.sparkSession.sparkContext.broadcast(_marked(places))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, seen = sent.value, set()
@@ -219,10 +264,9 @@ def _compare(texts: DataFrame, rows: DataFrame, clusters: DataFrame, n: int, per
                     found.append(grams.tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(found, pa.binary())], names=["set_id", "grams"])
 
-    texts = texts.mapInArrow(sets, "set_id bigint, grams binary").join(chosen, "set_id").dropDuplicates(["set_id"])
-    own = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
-    spread = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "set_id", "grams", "cluster", F.least(own, "other").alias("a"), F.greatest(own, "other").alias("b"))
+    chosen = places.groupBy("set_id").agg(F.collect_list(F.struct("hub", "a", "b")).alias("places"))
+    spread = texts.mapInArrow(sets, "set_id bigint, grams binary").join(chosen, "set_id").dropDuplicates(["set_id"]) \
+        .select("set_id", "grams", F.inline("places"))
 
     def multiply(table: pa.Table) -> pa.Table:
         ids = table.column("set_id").to_numpy()
@@ -230,4 +274,4 @@ def _compare(texts: DataFrame, rows: DataFrame, clusters: DataFrame, n: int, per
         moved = label != np.arange(len(ids))
         return pa.table({"src": ids[moved], "dst": ids[label[moved]]})
 
-    return spread.groupBy("cluster", "a", "b").applyInArrow(multiply, "src bigint, dst bigint").distinct()
+    return spread.groupBy("hub", "a", "b").applyInArrow(multiply, "src bigint, dst bigint").distinct()
