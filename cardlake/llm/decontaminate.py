@@ -103,7 +103,7 @@ def _passages(items: list[tuple[str, str]], window: int) -> list[tuple[int, np.n
 def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
     """The items in blocks of bounded size, read one partition after the other."""
     block, size = [], 0
-    rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col).cast("string")).dropna()
+    rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col).cast("string").alias("text")).where("text is not null")
     for item, text in rows.toLocalIterator():
         block.append((item, text))
         size += len(text)
@@ -121,7 +121,8 @@ def search(index: DataFrame, benchmark: DataFrame, window: int = 10, slop: int =
     One row per document: ``id``, ``n_words``, ``n_hit`` (words inside a match)
     and ``matches``, an array of ``item_id, start, stop`` in words of the
     document, touching matches of an item joined. A match is any ``window``
-    consecutive words of an item, or the whole of a shorter one.
+    consecutive words of an item, or the whole of a shorter one. Items without an
+    id are searched too and count as one item, whose ``item_id`` is null.
     """
     if window + slop > GAP:
         raise ValueError(f"window and slop may add up to {GAP}")
@@ -186,7 +187,9 @@ def _matches(terms, ends, positions, passages, slop):
     items = np.concatenate([x[4][x[3][x[0]]] for x in out])
     if not len(starts):
         return starts, stops, items
-    _, number = np.unique(items.astype(str), return_inverse=True)
+    named = np.array([item is not None for item in items])
+    _, number = np.unique(np.where(named, items, "").astype(str), return_inverse=True)
+    number = 2 * number + named
     order = np.lexsort((starts, number))
     starts, stops, items, number = starts[order], stops[order], items[order], number[order]
     new = np.append(True, (number[1:] != number[:-1]) | (starts[1:] > stops[:-1]))

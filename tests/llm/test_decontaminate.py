@@ -60,3 +60,10 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert search(build_index(empty), items).count() == 0
     assert [tuple(r)[:3] for r in search(build_index(docs), items).collect()] == [(1, 2, 0)]
+
+
+def test_items_without_an_id_are_searched(spark):
+    index = build_index(spark.createDataFrame([(1, "a b c d e f"), (2, "x")], "doc_id long, text string"))
+    items = spark.createDataFrame([(None, "b c"), ("", "c d"), (None, "e f")], "item_id string, text string")
+    found = {r["id"]: (r["n_hit"], sorted(map(tuple, r["matches"]), key=repr)) for r in search(index, items, window=2).collect()}
+    assert found == {1: (5, [("", 2, 4), (None, 1, 3), (None, 4, 6)]), 2: (0, [])}
