@@ -63,7 +63,8 @@ def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """Documents joined by a Jaccard similarity of 0.9 on three-word shingles, named by their smallest id."""
     found = jaccard_join.similar_groups(_table(spark, folder, "documents"), n=3, percent=90)
-    smallest = found.where("group_id is not null").groupBy("group_id").agg(F.min("doc_id").alias("component_id"))
+    # Stored first, so that Spark can split the join where a group is large.
+    smallest = found.where("group_id is not null").groupBy("group_id").agg(F.min("doc_id").alias("component_id")).checkpoint()
     return found.join(smallest, "group_id", "left").select(
         "doc_id", F.col("n_grams").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
