@@ -83,3 +83,9 @@ def same_value(a: Column, b: Column) -> Column:
 def day_start(day: str | Column) -> Column:
     """Midnight of a date, as a naive timestamp."""
     return col(day).cast("timestamp_ntz")
+
+
+def wall_seconds(time: Column) -> Column:
+    """Whole seconds from the start of 1970 to a timestamp without time zone, by its own clock in any session."""
+    in_day = F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    return F.unix_date(F.to_date(time)).cast("long") * 86400 + in_day

@@ -52,12 +52,21 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01,
     return j.where(keep).select(F.col("item").alias(column), F.col("n").alias("est_count"))
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int, columns: list[str]) -> DataFrame:
-    """Keep each row with probability ``fraction`` by a seeded hash of its values.
+#: Copies of one row that are drawn at once.
+COPIES_AT_ONCE = 100_000
 
-    The choice depends only on the seed and the row, not on partitioning or
-    task order, so reruns and restarts give the same sample.
+
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row with probability ``fraction``, copies of a row independently of each other.
+
+    Equal rows are counted, and each copy is drawn by a seeded hash of the row
+    and the copy's number. The choice doesn't depend on partitioning or task
+    order, so reruns and restarts give the same sample.
     """
     scale = 1_000_000
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]), F.lit(scale))
-    return df.where(bucket < F.lit(int(round(fraction * scale))))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    first = F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE).cast("long"))
+    runs = counted.withColumn("_first", F.explode(first))
+    numbers = F.sequence("_first", F.least(F.col("_first") + COPIES_AT_ONCE, "_copies") - 1)
+    drawn = F.filter(numbers, lambda copy: F.pmod(F.xxhash64(F.lit(seed), *df.columns, copy), F.lit(scale)) < round(fraction * scale))
+    return runs.withColumn("_copy", F.explode(drawn)).select(*df.columns)

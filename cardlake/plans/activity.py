@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.functions.columns import wall_seconds
 from cardlake.operators import asof
 from cardlake.operators.sequence import with_neighbours
 from cardlake.operators.sessions import max_in_window, sessionize
@@ -114,8 +115,7 @@ def dormant_card_reactivation(txn_feed: DataFrame, days: int = 14,
     times = fact.select("card_num", "trans_date").distinct()
     seq = with_neighbours(times, by=["card_num"], order=[F.asc("trans_date")],
                           bucket=F.to_date("trans_date"), back={1: ["trans_date"]})
-    gap_secs = F.unix_timestamp(F.col("trans_date").cast("timestamp")) - \
-        F.unix_timestamp(F.col("prev_trans_date").cast("timestamp"))
+    gap_secs = wall_seconds(F.col("trans_date")) - wall_seconds(F.col("prev_trans_date"))
     back = seq.where(F.col("trans_date") >= F.col("prev_trans_date") + F.expr(f"INTERVAL {days} DAYS"))
     return (fact.select("card_num", "trans_id", "trans_date").join(back, ["card_num", "trans_date"])
             .select("card_num", "trans_id", "trans_date", "prev_trans_date",
@@ -163,8 +163,7 @@ def card_first_use(txn_feed: DataFrame, card_snap: DataFrame,
         F.min_by("create_dt", "snapshot_dt").alias("create_dt"))
     first = transaction_fact(txn_feed, through).where(F.col("card_num").isNotNull()) \
         .groupBy("card_num").agg(F.min("trans_date").alias("first_trans_date"))
-    hours = (F.unix_timestamp(F.col("first_trans_date").cast("timestamp"))
-             - F.unix_timestamp(F.col("create_dt").cast("timestamp"))) / 3600.0
+    hours = (wall_seconds(F.col("first_trans_date")) - wall_seconds(F.col("create_dt"))) / 3600.0
     return cards.join(first, "card_num", "left").select(
         "card_num", "first_seen", "create_dt", "first_trans_date",
         hours.cast("double").alias("hours_to_first_use"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardlake.operators.components import connected_components
 from cardlake.operators.sketches import bernoulli_sample, heavy_hitters
 from cardlake.plans import fraud as FR
-from cardlake.plans.ingest import FACT_COLUMNS, transaction_fact
+from cardlake.plans.ingest import transaction_fact
 from cardlake.sources.tables import Feeds
 
 
@@ -44,7 +44,7 @@ def approx_heavy_terminals(txn_feed: DataFrame, support: float = 0.01, error: fl
 def audit_sample(txn_feed: DataFrame, seed: int = 7, fraction: float = 0.01,
                  through: dt.date | None = None) -> DataFrame:
     """Reproducible one-percent sample of fact rows."""
-    return bernoulli_sample(transaction_fact(txn_feed, through), fraction, seed, FACT_COLUMNS)
+    return bernoulli_sample(transaction_fact(txn_feed, through), fraction, seed)
 
 
 def identity_link_components(client_snap: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.columns import full_name, tag_to_date
+from cardlake.functions.columns import full_name, tag_to_date, wall_seconds
 from cardlake.operators import asof, scd2
 from cardlake.operators.sequence import neighbour_name, with_neighbours
 from cardlake.plans import history as H
@@ -238,7 +238,7 @@ def rule_amount_probing(feeds: Feeds, day: dt.date) -> DataFrame:
 def city_hop_pairs(feeds: Feeds, day: dt.date) -> DataFrame:
     """Both legs of every quick change of city, with the minutes between them."""
     rows = _rule_rows(feeds, day, CITY_HOP, AHEAD)
-    minutes = (F.unix_timestamp("next_trans_date") - F.unix_timestamp("trans_date")) / 60.0
+    minutes = (wall_seconds(F.col("next_trans_date")) - wall_seconds(F.col("trans_date"))) / 60.0
     return rows.select(
         "card_num", F.col("trans_id").alias("from_trans_id"), F.col("trans_date").alias("from_time"),
         F.col("next_trans_id").alias("to_trans_id"), F.col("next_trans_date").alias("to_time"),

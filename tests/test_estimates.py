@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from cardlake.operators import sketches
 from cardlake.plans import estimates as S
 from cardlake.plans.ingest import transaction_fact
 
@@ -68,6 +69,15 @@ def test_sample_is_reproducible_and_near_one_percent(feeds_mid):
         assert abs(kept[t] - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
 
 
+def test_copies_of_a_row_are_sampled_independently(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "COPIES_AT_ONCE", 7_000)
+    rows = spark.range(100_000).select(F.lit("x").alias("a"), F.lit(None).cast("int").alias("b"))
+    for seed in (1, 2):
+        assert abs(sketches.bernoulli_sample(rows, 0.01, seed).count() - 1000) <= 4 * math.sqrt(1000) + 1
+    assert sketches.bernoulli_sample(rows, 1.0, 1).count() == 100_000
+    assert sketches.bernoulli_sample(rows.limit(0), 0.5, 1).count() == 0
+
+
 def test_components_equal_union_find(feeds_odd):
     snap = feeds_odd.client_snap.select("client_id", "phone", "passport_num").collect()
     parent = {}

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from cardlake.functions.columns import parse_amount, parse_trans_date
+from cardlake.functions.columns import parse_amount, parse_trans_date, wall_seconds
+from cardlake.operators.sessions import max_in_window
 from cardlake.plans.activity import dormant_card_reactivation
 from cardlake.plans.fraud import fact_rows_for_all_runs
 
@@ -42,3 +43,19 @@ def test_a_row_of_the_far_future_is_copied_to_existing_runs_only(spark):
     days = spark.createDataFrame([(dt.date(2025, 3, d),) for d in (1, 2, 4)], "batch_date date")
     rows = fact_rows_for_all_runs(fact, days)
     assert sorted(r["run"].day for r in rows.select(F.col("run")).collect()) == [1, 2, 4]
+
+
+def test_spans_do_not_depend_on_the_session_time_zone(spark):
+    # In New York the clocks went from 2:00 to 3:00 on 2025-03-09.
+    times = [dt.datetime(1969, 12, 31, 23, 59, 59), dt.datetime(2025, 3, 8, 23, 55), dt.datetime(2025, 3, 9, 0, 4, 59),
+             dt.datetime(2025, 3, 9, 1, 55), dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 3, 9, 3, 1)]
+    rows = spark.createDataFrame([("c", t) for t in times], "card string, t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        seconds = {r["t"]: r["s"] for r in rows.select("t", wall_seconds(F.col("t")).alias("s")).collect()}
+        most = {r["day"]: (r["max_in_window"], r["n_tx"]) for r in max_in_window(rows, "card", "t", 600).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seconds == {t: int((t - dt.datetime(1970, 1, 1)).total_seconds()) for t in times}
+    assert most == {dt.date(1969, 12, 31): (1, 1), dt.date(2025, 3, 8): (2, 1), dt.date(2025, 3, 9): (1, 4)}
