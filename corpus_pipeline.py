@@ -11,7 +11,7 @@ import os
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm import decontaminate, jaccard_join, language, line_dedup, packing
@@ -41,9 +41,12 @@ def small_batches(stage: Stage) -> Stage:
     return run_stage
 
 
-def _row_key() -> Column:
-    """Tells rows apart by id and text, so that null and repeated ids do no harm."""
-    return F.xxhash64("doc_id", "text", F.lit(3))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column, whose name is free, that tells rows apart by id and text, so that null and repeated ids do no harm."""
+    name = "_key"
+    while name in map(str.lower, docs.columns):
+        name = "_" + name
+    return docs.withColumn(name, F.xxhash64("doc_id", "text", F.lit(3))), name
 
 
 @small_batches
@@ -53,13 +56,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     If no document is labelled with a language, only those without letters go.
     """
     model = language.fit(language.training_sample(docs))
-    found = language.identify(docs.withColumn("_key", _row_key()), model, id_col="_key")
+    keyed, key = _keyed(docs)
+    found = language.identify(keyed, model, id_col=key)
     # Documents without letters have the score 0.
     unknown = F.col("score") < LEAST_LANGUAGE_SCORE
     if model.languages != ["und"]:
         unknown |= F.col("language") == "und"
-    rejected = found.where(unknown).select("_key").distinct()
-    return docs.withColumn("_key", _row_key()).join(rejected, "_key", "left_anti").select(*docs.columns)
+    rejected = found.where(unknown).select(key).distinct()
+    return keyed.join(rejected, key, "left_anti").select(*docs.columns)
 
 
 @small_batches
@@ -68,18 +72,21 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Copies and near copies, which consist of shared lines, go on whole to the next stage.
     """
-    kept = line_dedup.drop_frequent_lines(docs, min_docs=10, whole_from=COPIED_SHARE).where(F.trim("text") != "")
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    # The other columns travel as one, so that none is taken for a count of lines.
+    rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_others"))
+    kept = line_dedup.drop_frequent_lines(rows, min_docs=10, whole_from=COPIED_SHARE).where(F.trim("text") != "")
+    own = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return kept.select(*[own.get(c, F.col("_others")[c]).alias(c) for c in docs.columns])
 
 
 @small_batches
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents joined by a similarity of 0.8 on five-word shingles, the one with the smallest key stays."""
-    keyed = docs.withColumn("_key", _row_key())
-    groups = jaccard_join.similar_groups(keyed, n=5, percent=80, id_col="_key")
+    keyed, key = _keyed(docs)
+    groups = jaccard_join.similar_groups(keyed, n=5, percent=80, id_col=key)
     # Documents without words are no copies of each other.
-    kept = groups.groupBy(F.coalesce("group_id", "_key"), F.col("group_id").isNull()).agg(F.min("_key").alias("_key"))
-    return keyed.join(kept.select("_key"), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    kept = groups.groupBy(F.coalesce("group_id", key), F.col("group_id").isNull()).agg(F.min(key).alias(key))
+    return keyed.join(kept.select(key), key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 @small_batches
@@ -88,10 +95,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Shorter items are not searched: a few common words are no sign of a leak.
     """
-    keyed = docs.withColumn("_key", _row_key())
+    keyed, key = _keyed(docs)
     items = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.col("text").rlike(_TEN_WORDS))
-    found = decontaminate.search(decontaminate.build_index(keyed, id_col="_key"), items)
-    return keyed.join(found.where("n_hit > 0").select(F.col("id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
+    found = decontaminate.search(decontaminate.build_index(keyed, id_col=key), items)
+    return keyed.join(found.where("n_hit > 0").select(F.col("id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 @small_batches

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -63,3 +64,15 @@ def test_packed_sequences_hold_the_token_ids(spark):
     rows = corpus_pipeline.pack_sequences(spark, documents(spark, ["some words", "more words " * 5000]), "").collect()
     assert len(rows) > 2
     assert all(len(r["ids"]) == r["length"] and zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in rows)
+
+
+def test_stages_leave_columns_with_clashing_names_alone(spark, tmp_path):
+    docs = documents(spark, [f"shared line\nthaor wening orly inga thawen {k} of its own" for k in range(12)])
+    for name in ("_key", "__key", "n_lines", "n_dropped", "id", "score", "language", "group_id", "_others"):
+        docs = docs.withColumn(name, F.concat(F.lit("own "), "doc_id"))
+    spark.createDataFrame([("a", "x " * 12)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, str(tmp_path))
+        rows = kept.collect()
+        assert kept.columns == docs.columns and rows
+        assert all(r[c] == f"own {r['doc_id']}" for r in rows for c in docs.columns[5:])
