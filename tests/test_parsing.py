@@ -59,3 +59,16 @@ def test_spans_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert seconds == {t: int((t - dt.datetime(1970, 1, 1)).total_seconds()) for t in times}
     assert most == {dt.date(1969, 12, 31): (1, 1), dt.date(2025, 3, 8): (2, 1), dt.date(2025, 3, 9): (1, 4)}
+
+
+def test_day_of_a_file_is_parsed_once_per_name(spark):
+    from cardlake.functions.columns import batch_days, tag_to_date
+
+    names = {"a_29022024.csv": "2024-02-29", "a_31022025.csv": None, "a_1 032025.csv": None, "a_1T032025.csv": None, "01032025.csv": None,
+             "_02032025.x1": "2025-03-02", "_02032025.": None, "_02032025.c~": None, "a_02032025.csv.tmp": None, "": None}
+    feed = spark.createDataFrame([(n,) for n in names] * 3, "file_name string")
+    assert {r[0]: r[1] and r[1].isoformat() for r in feed.select("file_name", tag_to_date("file_name")).collect()} == names
+    days = batch_days(feed)
+    assert sorted(r[0].isoformat() for r in days.collect()) == ["2024-02-29", "2025-03-02"]
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    assert "substring" not in plan[plan.index("Aggregate [file_name"):]  # nothing is parsed below the list of names
