@@ -94,3 +94,12 @@ def test_backtest_counts_the_reports_under_each_pair_of_windows(spark, feeds_odd
         rules = R.standard_rules(dt.timedelta(minutes=city), dt.timedelta(minutes=probing))
         labels = Counter(r["event_type"] for r in FR.fraud_report_all_batches(feeds_odd, STAMP, rules).collect())
         assert {label: rows[city, probing, label] for label in (r.label for r in rules)} == {r.label: labels[r.label] for r in rules}
+
+
+def test_short_groups_cross_the_cluster_once_with_the_same_neighbours(spark):
+    rows = frame(spark, card_rows(3))
+    wanted = {"by": ["card"], "order": [F.asc("trans_date"), F.asc("id")], "ahead": {1: ["id"]}, "back": {2: ["amt"]}}
+    whole, dealt = with_neighbours(rows, bucket=None, **wanted), with_neighbours(rows, bucket=F.to_date("trans_date"), **wanted)
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert sorted(map(str, whole.collect())) == sorted(map(str, dealt.collect()))
