@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardlake.functions.columns import week
 from cardlake.operators import asof
 from cardlake.operators.sequence import with_neighbours
 from cardlake.plans import fraud as FR
@@ -47,7 +48,7 @@ def rule_rows(fact: DataFrame, terminals: DataFrame, rule: str) -> DataFrame:
     with_city = asof.asof_join(rows, terminals, F.col("terminal"), "terminal_id")
     test = RULES[rule]()
     seq = with_neighbours(with_city, by=["card_num"], order=FR.sequence_order(),
-                          bucket=F.to_date("trans_date"), ahead=test.ahead, back=test.back)
+                          bucket=week("trans_date"), ahead=test.ahead, back=test.back)
     return seq.where(test.holds()).select(*_alert_columns(rule))
 
 
