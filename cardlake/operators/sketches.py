@@ -64,7 +64,8 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     order, so reruns and restarts give the same sample.
     """
     scale = 1_000_000
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # dealt out first: counted where they are read, rows that hardly repeat would fill a task's memory
+    counted = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     first = F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE).cast("long"))
     runs = counted.withColumn("_first", F.explode(first))
     numbers = F.sequence("_first", F.least(F.col("_first") + COPIES_AT_ONCE, "_copies") - 1)
