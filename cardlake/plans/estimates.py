@@ -11,6 +11,7 @@ from cardlake.operators.components import connected_components
 from cardlake.operators.sketches import bernoulli_sample, heavy_hitters
 from cardlake.plans import fraud as FR
 from cardlake.plans.ingest import transaction_fact
+from cardlake.session import checkpoint_root
 from cardlake.sources.tables import Feeds
 
 
@@ -98,7 +99,8 @@ def card_spend_clusters(feeds: Feeds, k: int = 6, seed: int = 11,
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = card_features(feeds, day).na.fill(0.0, FEATURES)
+    checkpoint_root(feeds.txn_feed.sparkSession)
+    feats = card_features(feeds, day).na.fill(0.0, FEATURES).checkpoint()  # one row per card, read for every fit and the result
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

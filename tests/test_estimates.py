@@ -121,3 +121,17 @@ def test_unlisted_terminal_is_a_familiar_place_to_a_card_that_always_uses_it(spa
     # card C4 was used in Alpha, at an unlisted terminal, and in Beta
     assert sorted((r["terminal_city"] or "", round(r["city_share"], 3)) for r in by_card["C4"]) == \
         [("", 0.333), ("Alpha", 0.333), ("Beta", 0.333)]
+
+
+def test_features_of_cards_are_computed_once(feeds_small):
+    """Scaling, clustering and the result read stored features, not the transactions."""
+    found = S.card_spend_clusters(feeds_small)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+    assert found.count() == transaction_fact(feeds_small.txn_feed).where("card_num is not null").select("card_num").distinct().count()
+
+
+def test_rows_are_dealt_out_before_their_copies_are_counted(spark):
+    rows = spark.range(100).select(F.col("id") % 7)
+    plan = sketches.bernoulli_sample(rows, 0.5, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
