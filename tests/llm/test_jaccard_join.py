@@ -1,6 +1,7 @@
 """Groups of similar documents against all pairs compared in plain Python."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -65,3 +66,20 @@ def test_null_and_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (1, "a b c d"), (1, "e f g h"), (None, None)], "doc_id long, text string")
     assert len({r["group_id"] for r in similar_groups(docs).collect()}) == 3
     assert similar_groups(docs.limit(0)).count() == 0
+
+
+def test_shuffle_files_go_with_each_step(spark):
+    """What the steps have shuffled does not pile up on disk until the last one."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+
+    before = shuffled()
+    docs = spark.range(200).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> i * (1 + id div 2)), if(id % 2 = 0, 'x', 'y')) as text")
+    similar_groups(docs)
+    deadline = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)  # files are removed in the background
+    assert not shuffled() - before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
