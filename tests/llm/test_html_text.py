@@ -22,6 +22,7 @@ def test_marked_article():
     "<article title='The hidden valley'>{}</article>",
     "<button><article>{}</article><button>Like</button>",
     "<article><svg viewBox='0 0 1 1'>{}</article>",
+    "<article><span class='share'><span>a</span> <b>b</b></span>{}",
     "<article>{}<div hidden>x</div><div aria-hidden='true'>y</div><div style='color:red; display: none'>z</div></article>",
 ])
 def test_article_survives_loose_markup(page):
@@ -43,5 +44,19 @@ def test_unmarked_pages_lose_what_the_host_repeats(spark):
                    23: "Fish & chips One two three Four <5 Six End"}
 
 
+def test_marked_articles_lose_notices_that_the_host_repeats(spark):
+    """A notice that most pages mark as one goes where a page does not; copied articles, shared titles and quotes stay."""
+    notice = "Sign up to our letter and never miss a story again"
+    quote = "To be or not to be that is the question"
+    title = "The long and winding story of the three old ships"
+    page = lambda k, text, around="": (k, f"http://a.example/{k}", f"<div class='newsletter'>{around}</div><article>{text}</article>")
+    rows = [page(k, f"<p>Story {k}</p>", f"<p>{notice}</p><p>{title}</p>") for k in (*range(6), *range(20, 26))]
+    rows += [page(k, f"<p>Story {k}</p><p>{notice}</p><p>{quote}</p><p>He said: {notice}</p>") for k in range(6, 12)]
+    rows += [page(k, f"<h1>{title}</h1><p>Copied text</p>") for k in range(12, 16)]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{k: f"Story {k}" for k in (*range(6), *range(20, 26))}, **{k: f"Story {k} {quote} He said: {notice}" for k in range(6, 12)},
+                   **{k: f"{title} Copied text" for k in range(12, 16)}}
+
+
 def test_empty_table(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
