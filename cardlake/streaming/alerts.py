@@ -52,6 +52,11 @@ def rule_rows(fact: DataFrame, terminals: DataFrame, rule: str) -> DataFrame:
     return seq.where(test.holds()).select(*_alert_columns(rule))
 
 
+def day_markers(spark: SparkSession, days: list[dt.date]) -> DataFrame:
+    """One row per day; made by Spark itself, as rows of Python objects would start Python workers."""
+    return spark.range(1).select(F.explode(F.array(*map(F.lit, days))).alias("alert_day"))
+
+
 def refresh_alerts(spark: SparkSession, fact_path: str, alerts_path: str, terminals: DataFrame,
                    rule: str, days: list[dt.date]) -> None:
     """Recompute and overwrite the alert partitions of ``days`` (and their neighbours)."""
@@ -63,8 +68,7 @@ def refresh_alerts(spark: SparkSession, fact_path: str, alerts_path: str, termin
     alerts = rule_rows(fact, terminals, rule).withColumn("alert_day", F.to_date("trans_date")) \
         .where(F.col("alert_day").isin(touched))
     # an empty day still has to replace its old partition, so every touched day gets a marker row
-    markers = spark.createDataFrame([(d,) for d in touched], "alert_day date")
-    out = alerts.unionByName(markers, allowMissingColumns=True).withColumn(
+    out = alerts.unionByName(day_markers(spark, touched), allowMissingColumns=True).withColumn(
         "is_alert", F.col("trans_id").isNotNull() | F.col("trans_date").isNotNull())
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("alert_day").parquet(alerts_path))
