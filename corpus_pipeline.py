@@ -97,7 +97,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """
     keyed, key = _keyed(docs)
     items = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.col("text").rlike(_TEN_WORDS))
-    found = decontaminate.search(decontaminate.build_index(keyed, id_col=key), items)
+    found = decontaminate.index_and_search(keyed, items, doc_id_col=key)
     return keyed.join(found.where("n_hit > 0").select(F.col("id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 

@@ -3,7 +3,7 @@
 import random
 import re
 
-from cardlake.llm.decontaminate import build_index, search
+from cardlake.llm.decontaminate import build_index, index_and_search, search
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -41,6 +41,17 @@ def test_equals_a_plain_scan(spark):
         got = search(build_index(d), b, window=5, block_bytes=block_bytes).collect()
         assert sorted(((r["id"], r["n_words"], r["n_hit"], sorted({m["item_id"] for m in r["matches"]})) for r in got),
                       key=repr) == brute_force(docs, items, 5)
+        at_once = index_and_search(d, b, window=5, block_bytes=block_bytes)
+        assert sorted(at_once.collect(), key=repr) == sorted(got, key=repr)
+
+
+def test_documents_are_searched_by_one_python_worker_a_task(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
+    items = spark.createDataFrame([(k, f"b c {k}") for k in range(9)], "item_id long, text string")
+    for found in (index_and_search(docs, items, window=2, block_bytes=4), search(build_index(docs), items, window=2, block_bytes=4)):
+        found.explain()
+    once, twice = (plan.count("MapInArrow") for plan in capsys.readouterr().out.split("== Physical Plan ==")[1:])
+    assert (once, twice) == (1, 2)
 
 
 def test_near_matches_allow_changed_words(spark):
